@@ -188,8 +188,14 @@ def ordered_columns(df: DataFrame, by: list[str], order: list[OrderSpec],
 
     full = [sort_expr(s) for s in order + tiebreak]
     ties = [sort_expr(s) for s in order]
+    # The block of a row depends on range bounds sampled from the input, and the input
+    # order after a shuffle is not deterministic. The local windows and the carry table
+    # are two readers of the blocked rows, so the blocked rows are checkpointed (written
+    # once under spark.checkpoint.dir) and both read the same blocks. The checkpoint
+    # also means a lost executor never re-samples bounds mid-query.
     blocked = (df.repartitionByRange(n_blocks, *[F.col(c).asc_nulls_first() for c in by], *full)
-               .withColumn(_BLK, F.spark_partition_id()))
+               .withColumn(_BLK, F.spark_partition_id())
+               .checkpoint(eager=True))
     key = by + [_BLK]
     w_all = Window.partitionBy(*key)
     w_full = w_all.orderBy(*full)
