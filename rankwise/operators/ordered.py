@@ -30,7 +30,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankwise.session import shuffle_partitions
+from rankwise.session import ensure_checkpoint_dir, shuffle_partitions
 
 OrderSpec = tuple[str, bool, bool]
 
@@ -182,6 +182,7 @@ def ordered_columns(df: DataFrame, by: list[str], order: list[OrderSpec],
     order, tiebreak = list(order), list(tiebreak)
     n_blocks = blocks or shuffle_partitions(df.sparkSession)
     original = df.columns
+    ensure_checkpoint_dir(df.sparkSession)
 
     df, values = _prepare_values(
         df, [lag, lead, running_sum, running_count, *group_aggs.values()], "__v_")

@@ -129,7 +129,11 @@ def sales_running_totals_of(employees: DataFrame, raw_sale_records: DataFrame) -
     Ordered per seller by sale_date (NULL first) then sale_id; the moving mean is over
     rows, not days, and ignores NULL amounts.
     """
-    joined = joined_sales_of(employees, raw_sale_records)
+    return sales_running_totals_from(joined_sales_of(employees, raw_sale_records))
+
+
+def sales_running_totals_from(joined: DataFrame) -> DataFrame:
+    """``sales_running_totals`` on sales already joined to their sellers."""
     money = as_money("amount")
     out = _sellers_in_order(
         joined, running_sum={"__running": money},
@@ -148,7 +152,11 @@ def sales_running_totals_of(employees: DataFrame, raw_sale_records: DataFrame) -
 
 def sales_trend_of(employees: DataFrame, raw_sale_records: DataFrame) -> DataFrame:
     """Each sale against the seller's previous sale: direction and percent change."""
-    joined = joined_sales_of(employees, raw_sale_records)
+    return sales_trend_from(joined_sales_of(employees, raw_sale_records))
+
+
+def sales_trend_from(joined: DataFrame) -> DataFrame:
+    """``sales_trend`` on sales already joined to their sellers."""
     out = _sellers_in_order(joined, lag={"previous_sale": ("amount", 1)})
     return out.select(
         "sale_id", "employee_id", "employee_name", "sale_date", "amount", "previous_sale",
@@ -229,7 +237,11 @@ def seller_days_between_sales_of(raw_sale_records: DataFrame) -> DataFrame:
 
 def sales_performance_of(employees: DataFrame, raw_sale_records: DataFrame) -> DataFrame:
     """Each sale ranked in its region and category, against regional means."""
-    joined = joined_sales_of(employees, raw_sale_records)
+    return sales_performance_from(joined_sales_of(employees, raw_sale_records))
+
+
+def sales_performance_from(joined: DataFrame) -> DataFrame:
+    """``sales_performance`` on sales already joined to their sellers."""
     money = as_money("amount")
     by_amount = [desc("amount", nulls_last=True)]
     regional = ordered_columns(joined, ["region"], by_amount, BY_SALE, rank="regional_rank",

@@ -291,3 +291,22 @@ SELECT metric, CAST(value AS BIGINT) AS value FROM (
   UNION ALL SELECT 'null_product_category', COUNT(*) FILTER (WHERE product_category IS NULL) FROM r
   UNION ALL SELECT 'late_rows', COUNT(*) FILTER (WHERE parsed IS NOT NULL
       AND received_at > CAST(parsed AS TIMESTAMP) + INTERVAL 48 HOUR) FROM r)"""
+
+# Streaming results once the feed is drained.
+STREAMING_SELLER_TOTALS_SQL = f"""
+WITH {CURRENT_SALES}
+SELECT employee_id, COUNT(*) AS sale_count, CAST(SUM({MONEY}) AS DOUBLE) AS total_amount
+FROM sales_t WHERE employee_id IS NOT NULL GROUP BY employee_id"""
+
+STREAMING_DAILY_REGION_TOTALS_SQL = f"""
+WITH r AS (SELECT *, {strict_date('sale_date')} AS d FROM sale_records),
+on_time AS (SELECT * FROM r WHERE d IS NOT NULL
+            AND received_at <= CAST(d AS TIMESTAMP) + INTERVAL 48 HOUR),
+cur AS (SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY received_at DESC) AS rn FROM on_time)
+SELECT d AS sale_date, region, COUNT(*) AS sale_count, CAST(SUM({MONEY}) AS DOUBLE) AS total_amount
+FROM cur WHERE rn = 1 GROUP BY d, region"""
+
+STREAMING_SALES_TREND_SQL = f"""
+WITH {SALES_TREND_ROWS}
+SELECT sale_id, employee_id, sale_date, amount, previous_sale, sales_trend, growth_percentage
+FROM trend_t"""

@@ -38,15 +38,24 @@ def build_session(master: str = "local[*]", app_name: str = "rankwise",
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; raises when it is unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write under the session's ``spark.checkpoint.dir``.
+
+    The context reads that setting only when it starts; a session that names the folder
+    later is honoured here. Raises when no folder is named at all.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))
+
+
 def work_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
     """A folder for one job under the shared checkpoint root.
 

@@ -54,6 +54,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """A glob matching exactly ``<data_dir>/<name>.parquet``.
+
+    The file stream source needs a folder or a glob; this lets a stream read a table
+    stored as a single Parquet file as well as one stored as a folder of files.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table of ``data_dir`` (``<data_dir>/<name>.parquet``) under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
