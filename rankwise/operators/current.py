@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -10,16 +10,16 @@ def latest_per_key(df: DataFrame, key: str | list[str], version: str) -> DataFra
     """One row per ``key``: the row with the greatest ``version`` (e.g. received_at).
 
     Rows that tie on (key, version) must be identical copies, so the pick is
-    deterministic. This is a single hash-partitioned aggregation: each task first keeps
-    the latest row per key it has seen (map-side combine), so repeated messages never
-    cross the network more than once per task, and keys are near-unique so no task
-    receives a hot group.
+    deterministic. Written as ``row_number() = 1`` so that Spark plans a partial
+    group limit before the shuffle (each task keeps only the latest row per key it has
+    seen, so repeated messages cross the network at most once per task) and so that
+    column pruning still reaches the scan when a report needs only a few columns. Keys
+    are near-unique (sale ids), so no task receives a hot group.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    others = [c for c in df.columns if c not in keys]
-    latest = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version)).alias("__row"))
-    return latest.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in others]).select(*df.columns)
+    latest_first = Window.partitionBy(*keys).orderBy(F.col(version).desc())
+    return (df.withColumn("__version_rank", F.row_number().over(latest_first))
+            .where(F.col("__version_rank") == 1).drop("__version_rank"))
 
 
 def current_sales(sale_records: DataFrame) -> DataFrame:
