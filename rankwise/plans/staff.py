@@ -196,6 +196,20 @@ def department_salary_gaps_of(employees: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.col("salary") - F.col("__prev")), F.lit(0)).cast("int").alias("max_gap"))
 
 
+def salary_rankings_sorted_of(employees: DataFrame) -> DataFrame:
+    """Salary rankings in display order: department, then best paid first."""
+    return salary_rankings_of(employees).orderBy(
+        F.col("department").asc_nulls_first(), F.col("salary").desc_nulls_last(),
+        F.col("employee_id"))
+
+
+def salary_quartiles_sorted_of(employees: DataFrame) -> DataFrame:
+    """Salary quartiles in display order: department, quartile, then best paid first."""
+    return salary_quartiles_of(employees).orderBy(
+        F.col("department").asc_nulls_first(), "salary_quartile", F.col("salary").desc_nulls_last(),
+        "employee_id")
+
+
 def company_salary_rank_of(employees: DataFrame) -> DataFrame:
     """Company-wide pay rank, dense rank and percentile bucket (1 = best paid).
 
@@ -276,6 +290,14 @@ def salary_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary_rankings_of(load_employees(spark, data_dir))
 
 
+def salary_rankings_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return salary_rankings_sorted_of(load_employees(spark, data_dir))
+
+
+def salary_quartiles_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return salary_quartiles_sorted_of(load_employees(spark, data_dir))
+
+
 def salary_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary_quartiles_of(load_employees(spark, data_dir))
 

@@ -145,3 +145,9 @@ SELECT metric, CAST(value AS BIGINT) AS value FROM (
   UNION ALL SELECT 'bad_hire_date', COUNT(*) FILTER (
       WHERE hire_date IS NOT NULL AND ({strict_date('hire_date')}) IS NULL) FROM employees
   UNION ALL SELECT 'shared_name_rows', COALESCE(SUM(n) FILTER (WHERE ids >= 2), 0) FROM names)"""
+
+SALARY_RANKINGS_SORTED_SQL = SALARY_RANKINGS_SQL + """
+ORDER BY department ASC NULLS FIRST, salary DESC NULLS LAST, employee_id"""
+
+SALARY_QUARTILES_SORTED_SQL = SALARY_QUARTILES_SQL + """
+ORDER BY department ASC NULLS FIRST, salary_quartile, salary DESC NULLS LAST, employee_id"""

@@ -1,6 +1,6 @@
 """Reports on small hand-built tables with hand-derived expected values.
 
-The ten staff rows and fifteen sales below are a made-up tutorial-sized example (names
+The ten staff rows and fifteen sales below are a made-up small example (names
 and figures are invented for the test), followed by edge cases: ties, namesakes, NULLs,
 zero divisors, orphans and out-of-order corrections.
 """
