@@ -3,11 +3,10 @@
 from rankwise.functions.dates import is_bad_date, month_start, parse_date
 from rankwise.functions.labels import (bonus_amount, bonus_tier, change_percentage,
                                        trend_label)
-from rankwise.functions.numeric import (as_money, money_mean, money_sum, percent, ratio,
-                                        round_half_away)
+from rankwise.functions.numeric import as_money, money_mean, money_sum, percent, ratio
 
 __all__ = [
     "as_money", "bonus_amount", "bonus_tier", "change_percentage", "is_bad_date",
     "money_mean", "money_sum", "month_start", "parse_date", "percent", "ratio",
-    "round_half_away", "trend_label",
+    "trend_label",
 ]

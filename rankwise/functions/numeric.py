@@ -41,7 +41,3 @@ def percent(numerator: str | Column, denominator: str | Column) -> Column:
     """(numerator / denominator) * 100, NULL on a zero or NULL denominator."""
     return ratio(numerator, denominator) * F.lit(100.0)
 
-
-def round_half_away(c: str | Column, digits: int = 2) -> Column:
-    """Round half away from zero (Spark's ``round`` already does this for doubles)."""
-    return F.round(_col(c), digits)

@@ -19,7 +19,3 @@ def attach_group_stats(df: DataFrame, by: list[str], aggs: dict[str, Column]) ->
     cond = [F.col(c).eqNullSafe(F.col(f"__g_{c}")) for c in by]
     return df.join(stats, on=cond, how="left").drop(*[f"__g_{c}" for c in by])
 
-
-def grand_total(df: DataFrame, expr: Column) -> Column:
-    """A scalar subquery over ``df``: one value usable in any row expression."""
-    return df.select(expr).scalar()

@@ -11,7 +11,6 @@ the last committed snapshot intact.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rankwise.plans.changes import apply_changes_to_master, master_from_export, visible_master
 from rankwise.session import work_dir
