@@ -189,14 +189,8 @@ def ordered_columns(df: DataFrame, by: list[str], order: list[OrderSpec],
 
     full = [sort_expr(s) for s in order + tiebreak]
     ties = [sort_expr(s) for s in order]
-    # The block of a row depends on range bounds sampled from the input, and the input
-    # order after a shuffle is not deterministic. The local windows and the carry table
-    # are two readers of the blocked rows, so the blocked rows are checkpointed (written
-    # once under spark.checkpoint.dir) and both read the same blocks. The checkpoint
-    # also means a lost executor never re-samples bounds mid-query.
     blocked = (df.repartitionByRange(n_blocks, *[F.col(c).asc_nulls_first() for c in by], *full)
-               .withColumn(_BLK, F.spark_partition_id())
-               .checkpoint(eager=True))
+               .withColumn(_BLK, F.spark_partition_id()))
     key = by + [_BLK]
     w_all = Window.partitionBy(*key)
     w_full = w_all.orderBy(*full)
@@ -227,9 +221,16 @@ def ordered_columns(df: DataFrame, by: list[str], order: list[OrderSpec],
     for kind, outputs in group_aggs.items():
         for name in outputs:
             local[f"__l_{name}"] = agg_fn[kind](F.col(values[name])).over(w_all)
-    x = blocked.withColumns(local)
-
-    # Per (group, block) summary, computed on the already partitioned windowed rows.
+    # The block of a row depends on range bounds sampled from the input, and the input
+    # order after a shuffle is not deterministic, so two executions of the range shuffle
+    # may cut different blocks. The locally windowed rows are therefore checkpointed
+    # (written once under spark.checkpoint.dir): the carry summary and the final output
+    # both read the same blocks, neither shuffles the rows again, and a lost executor
+    # never re-samples bounds mid-query.
+    x = blocked.withColumns(local).checkpoint(eager=True)
+
+    # Per (group, block) summary: a partial aggregation over the checkpointed rows, so only
+    # one row per block and task crosses the network.
     summary = [F.max(_LN).alias("n")]
     if need_ties:
         tie_struct = F.struct(*[F.col(c) for c, _, _ in order])
@@ -287,6 +288,10 @@ def ordered_columns(df: DataFrame, by: list[str], order: list[OrderSpec],
         return ([F.col(c).eqNullSafe(F.col(f"{prefix}{c}")) for c in by]
                 + [F.col(_BLK) == F.col(f"{prefix}{_BLK}")])
 
+    # The carry table (at most ~2 rows per block) feeds the offsets and the edge values;
+    # keeping it once avoids reading the windowed rows again for the second use.
+    carry = carry.checkpoint(eager=True)
+
     keep = ["off", "tot_n", *[c for c in carry_cols if c not in ("off", "tot_n")]]
     if need_ties:
         keep += ["cont", "eq_before", "dense_off"]

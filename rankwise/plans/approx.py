@@ -22,6 +22,7 @@ HLL_LG_K = 14
 
 
 def approx_salary_quartiles_by_department_of(employees: DataFrame) -> DataFrame:
+    """Approximate lower quartile, median and upper quartile of pay per department."""
     paid = employees.where(F.col("salary").isNotNull())
     q = F.percentile_approx("salary", [0.25, 0.5, 0.75], ACCURACY)
     out = paid.groupBy("department").agg(F.count(F.lit(1)).alias("employee_count"), q.alias("q"))
@@ -31,6 +32,7 @@ def approx_salary_quartiles_by_department_of(employees: DataFrame) -> DataFrame:
 
 
 def approx_median_sale_by_category_of(raw_sale_records: DataFrame) -> DataFrame:
+    """Approximate median and 90th percentile of current sale amounts per category."""
     sales = current_sales(raw_sale_records).where(F.col("amount").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.9], ACCURACY)
     out = sales.groupBy("product_category").agg(F.count(F.lit(1)).alias("sale_count"), q.alias("q"))

@@ -125,6 +125,7 @@ def _inputs(spark, data_dir):
 
 
 def load_employee_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per change message, hire_date parsed strictly."""
     return load_employee_changes(spark, data_dir)
 
 

@@ -72,10 +72,12 @@ def _sellers_in_order(joined: DataFrame, **outputs) -> DataFrame:
 # ---------------------------------------------------------------- loads and listings
 
 def sale_records_dedup_of(raw_sale_records: DataFrame) -> DataFrame:
+    """The current sales table: one row per sale_id from its latest received row."""
     return current_sales_of(raw_sale_records).select(*SALE_COLUMNS)
 
 
 def sales_with_known_amount_of(raw_sale_records: DataFrame) -> DataFrame:
+    """Current sales whose amount is known (zero and negative amounts kept)."""
     return (current_sales(raw_sale_records).where(F.col("amount").isNotNull())
             .select("sale_id", "employee_id", "amount"))
 
@@ -108,12 +110,14 @@ def late_sales_report_of(raw_sale_records: DataFrame, hours: int = 48) -> DataFr
 
 
 def sales_before_hire_of(employees: DataFrame, raw_sale_records: DataFrame) -> DataFrame:
+    """Joined sales dated before the seller's hire date."""
     joined = joined_sales_of(employees, raw_sale_records, ["hire_date"])
     return joined.where(F.col("sale_date") < F.col("hire_date")).select(
         "sale_id", "employee_id", "sale_date", "hire_date")
 
 
 def days_to_first_sale_of(employees: DataFrame, raw_sale_records: DataFrame) -> DataFrame:
+    """Days from hire to first dated sale for each employee with a valid hire date."""
     joined = joined_sales_of(employees, raw_sale_records, ["hire_date"])
     valid = joined.where(F.col("sale_date").isNotNull() & F.col("hire_date").isNotNull())
     first = valid.groupBy("employee_id", "hire_date").agg(F.min("sale_date").alias("first_sale_date"))
@@ -165,6 +169,7 @@ def sales_trend_from(joined: DataFrame) -> DataFrame:
 
 
 def sales_trend_summary_of(employees: DataFrame, raw_sale_records: DataFrame) -> DataFrame:
+    """Per seller, how many sales are first, growth, decline and stable."""
     trend = sales_trend_of(employees, raw_sale_records)
     label = F.col("sales_trend")
     return trend.groupBy("employee_id").agg(
@@ -259,6 +264,7 @@ def sales_performance_from(joined: DataFrame) -> DataFrame:
 
 
 def top_sellers_by_region_of(raw_sale_records: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best sellers by total amount in each region, ties kept."""
     sales = current_sales(raw_sale_records).where(
         F.col("employee_id").isNotNull() & F.col("amount").isNotNull())
     totals = sales.groupBy("region", "employee_id").agg(money_sum("amount").alias("total_amount"))
@@ -267,6 +273,7 @@ def top_sellers_by_region_of(raw_sale_records: DataFrame, k: int = 10) -> DataFr
 
 
 def top_sales_by_category_of(raw_sale_records: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` largest current sales in each category, ties kept."""
     sales = current_sales(raw_sale_records).where(F.col("amount").isNotNull())
     top = top_k_with_ties(sales.select("product_category", "sale_id", "employee_id", "amount"),
                           ["product_category"], "amount", k, "sale_rank", salt_of="sale_id")
@@ -274,6 +281,7 @@ def top_sales_by_category_of(raw_sale_records: DataFrame, k: int = 5) -> DataFra
 
 
 def seller_rank_in_department_of(employees: DataFrame, raw_sale_records: DataFrame) -> DataFrame:
+    """Rank of each seller's total in the department and share of the department total."""
     joined = joined_sales_of(employees, raw_sale_records)
     totals = joined.groupBy("employee_id", "department").agg(
         F.sum(as_money("amount")).alias("__total"))
@@ -286,6 +294,7 @@ def seller_rank_in_department_of(employees: DataFrame, raw_sale_records: DataFra
 
 
 def sale_amount_quartiles_by_region_of(raw_sale_records: DataFrame, tiles: int = 4) -> DataFrame:
+    """Quartile of each sale's amount within its region, quartile 1 the largest."""
     sales = current_sales(raw_sale_records).where(F.col("amount").isNotNull())
     out = ordered_columns(sales.select("sale_id", "region", "amount"), ["region"],
                           [desc("amount")], BY_SALE, ntile=(tiles, "amount_quartile"))
@@ -295,6 +304,7 @@ def sale_amount_quartiles_by_region_of(raw_sale_records: DataFrame, tiles: int =
 # ---------------------------------------------------------------- summaries
 
 def seller_sales_summary_of(raw_sale_records: DataFrame) -> DataFrame:
+    """Sales count and amount statistics per seller id, unknown sellers included."""
     sales = current_sales(raw_sale_records).where(F.col("employee_id").isNotNull())
     return sales.groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("sale_count"),
@@ -305,6 +315,7 @@ def seller_sales_summary_of(raw_sale_records: DataFrame) -> DataFrame:
 
 
 def department_sales_summary_of(employees: DataFrame, raw_sale_records: DataFrame) -> DataFrame:
+    """Distinct sellers, sales, total and mean amount per department of joined sales."""
     joined = joined_sales_of(employees, raw_sale_records)
     return joined.groupBy("department").agg(
         F.count_distinct("employee_id").alias("seller_count"),
@@ -314,6 +325,7 @@ def department_sales_summary_of(employees: DataFrame, raw_sale_records: DataFram
 
 
 def sales_to_salary_ratio_of(employees: DataFrame, raw_sale_records: DataFrame) -> DataFrame:
+    """Total current sales of each joined seller per unit of pay."""
     joined = join_sellers(current_sales(raw_sale_records), employees, ["salary"])
     totals = joined.groupBy("employee_id", "salary").agg(money_sum("amount").alias("total_amount"))
     return totals.select("employee_id", "salary", "total_amount",
@@ -334,6 +346,7 @@ def region_category_rollup_of(raw_sale_records: DataFrame) -> DataFrame:
 
 
 def daily_region_sales_of(raw_sale_records: DataFrame) -> DataFrame:
+    """Daily count, amount and distinct sellers per region, dated current sales only."""
     sales = current_sales_of(raw_sale_records).where(F.col("sale_date").isNotNull())
     return sales.groupBy("sale_date", "region").agg(
         F.count(F.lit(1)).alias("sale_count"),
@@ -357,6 +370,7 @@ def monthly_category_sales_of(raw_sale_records: DataFrame) -> DataFrame:
 
 
 def seller_region_mix_of(raw_sale_records: DataFrame) -> DataFrame:
+    """Each seller's sales per region and the region's share of the seller's total."""
     sales = current_sales(raw_sale_records).where(F.col("employee_id").isNotNull())
     mix = sales.groupBy("employee_id", "region").agg(
         F.count(F.lit(1)).alias("sale_count"), F.sum(as_money("amount")).alias("__total"))
@@ -367,6 +381,7 @@ def seller_region_mix_of(raw_sale_records: DataFrame) -> DataFrame:
 
 
 def region_share_of_total_of(raw_sale_records: DataFrame) -> DataFrame:
+    """Sales and amount per region and the region's percent of all current sales."""
     sales = current_sales(raw_sale_records)
     per_region = sales.groupBy("region").agg(
         F.count(F.lit(1)).alias("sale_count"), F.sum(as_money("amount")).alias("__total"))
@@ -384,6 +399,7 @@ def _daily_region_amounts(raw_sale_records: DataFrame) -> DataFrame:
 
 
 def region_daily_running_totals_of(raw_sale_records: DataFrame) -> DataFrame:
+    """Daily amount per region and its running total through the period."""
     daily = _daily_region_amounts(raw_sale_records)
     w = (Window.partitionBy("region").orderBy("sale_date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -393,6 +409,7 @@ def region_daily_running_totals_of(raw_sale_records: DataFrame) -> DataFrame:
 
 
 def region_daily_moving_average_of(raw_sale_records: DataFrame, days: int = 7) -> DataFrame:
+    """Daily amount per region and its mean over the last ``days`` days with sales."""
     daily = _daily_region_amounts(raw_sale_records)
     w = Window.partitionBy("region").orderBy("sale_date").rowsBetween(-(days - 1), Window.currentRow)
     mean = F.try_divide(F.sum("__daily").over(w).cast("double"), F.count("__daily").over(w))
@@ -401,6 +418,7 @@ def region_daily_moving_average_of(raw_sale_records: DataFrame, days: int = 7) -
 
 
 def seller_monthly_growth_of(raw_sale_records: DataFrame) -> DataFrame:
+    """Monthly amount per seller against the seller's previous month with sales."""
     sales = current_sales_of(raw_sale_records).where(
         F.col("employee_id").isNotNull() & F.col("sale_date").isNotNull())
     monthly = sales.groupBy("employee_id", month_start("sale_date").alias("sale_month")).agg(
@@ -413,6 +431,7 @@ def seller_monthly_growth_of(raw_sale_records: DataFrame) -> DataFrame:
 
 
 def region_monthly_trend_of(raw_sale_records: DataFrame) -> DataFrame:
+    """Monthly amount per region, its previous month with sales, direction and change."""
     sales = current_sales_of(raw_sale_records).where(
         F.col("region").isNotNull() & F.col("sale_date").isNotNull())
     monthly = sales.groupBy("region", month_start("sale_date").alias("sale_month")).agg(
@@ -503,6 +522,7 @@ def _raw(spark, data_dir):
 
 
 def load_sale_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale message, repeats included, sale_date parsed strictly."""
     return type_sale_records(_raw(spark, data_dir))
 
 

@@ -58,6 +58,7 @@ def department_stats_of(employees: DataFrame) -> DataFrame:
 
 
 def department_avg_max_of(employees: DataFrame) -> DataFrame:
+    """Mean and top pay per department (NULL department is its own group)."""
     return employees.groupBy("department").agg(
         F.avg("salary").alias("average_salary"), F.max("salary").alias("max_salary"))
 
@@ -68,6 +69,7 @@ def high_earners_of(employees: DataFrame, threshold: int = 50000) -> DataFrame:
 
 
 def hire_year_cohort_stats_of(employees: DataFrame) -> DataFrame:
+    """Headcount and pay statistics per calendar year of hire (invalid dates grouped)."""
     return employees.groupBy(F.year("hire_date").alias("hire_year")).agg(
         F.count(F.lit(1)).alias("employee_count"),
         F.avg("salary").alias("average_salary"),
@@ -153,6 +155,7 @@ def _peer_stats(employees: DataFrame) -> DataFrame:
 
 
 def salary_peer_comparison_of(employees: DataFrame) -> DataFrame:
+    """Pay rank in the department and distance from the department mean, maximum and minimum."""
     out = _peer_stats(employees)
     return out.select(
         *ROSTER_COLUMNS, "dept_rank", "dept_avg_salary", "dept_max_salary", "dept_min_salary",
@@ -169,9 +172,15 @@ def bonus_tiers_of(employees: DataFrame) -> DataFrame:
                       bonus_amount("dept_rank", "salary").alias("bonus_amount"))
 
 
+# Bonus amounts summed at a fixed scale so the total does not depend on summation order.
+BONUS_SUM_TYPE = "decimal(38,6)"
+
+
 def department_bonus_budget_of(employees: DataFrame) -> DataFrame:
+    """Employees and total bonus per department and bonus tier."""
     return bonus_tiers_of(employees).groupBy("department", "bonus_tier").agg(
-        F.count(F.lit(1)).alias("employee_count"), F.sum("bonus_amount").alias("bonus_total"))
+        F.count(F.lit(1)).alias("employee_count"),
+        F.sum(F.col("bonus_amount").cast(BONUS_SUM_TYPE)).cast("double").alias("bonus_total"))
 
 
 def department_salary_gaps_of(employees: DataFrame) -> DataFrame:
@@ -237,6 +246,7 @@ def employees_quality_report_of(raw_employees: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
 
 def load_employees_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staff row under the declared schema, hire_date parsed strictly."""
     return load_employees(spark, data_dir)
 
 

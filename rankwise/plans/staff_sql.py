@@ -112,7 +112,8 @@ _TIERS = f"""
 BONUS_TIERS_SQL = _TIERS
 
 DEPARTMENT_BONUS_BUDGET_SQL = f"""
-SELECT department, bonus_tier, COUNT(*) AS employee_count, SUM(bonus_amount) AS bonus_total
+SELECT department, bonus_tier, COUNT(*) AS employee_count,
+       CAST(SUM(CAST(bonus_amount AS DECIMAL(38,6))) AS DOUBLE) AS bonus_total
 FROM ({_TIERS}) GROUP BY department, bonus_tier"""
 
 DEPARTMENT_SALARY_GAPS_SQL = """

@@ -1,62 +1,54 @@
 """The staff change feed as a stream applied to the staff master.
 
-Each micro-batch is merged into the stored master, which keeps every id's winning
-change and tombstones for deletes, so the result does not depend on arrival order: an
-older change arriving late loses to the stored newer one. Each batch writes a new
-snapshot (snapshot of batch N = merge of snapshot N - 1 with batch N), so a replayed
-batch rewrites its own snapshot from the same inputs and a stop at any point leaves
-the last committed snapshot intact.
+Each micro-batch stores, per employee it touches, its winning change (latest changed_at,
+ties to the larger change_id), under its own batch id. The master is the export merged
+with every stored change on read: for each id the latest event wins, so the result does
+not depend on arrival order and an older change arriving late never overwrites a newer
+one. A batch writes only what it changed, a replayed batch rewrites exactly its own
+partition, and a stop at any point leaves the committed batches intact.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rankwise.plans.changes import apply_changes_to_master, master_from_export, visible_master
+from rankwise.plans.changes import RECORD, latest_state, master_from_export, visible_master
 from rankwise.session import work_dir
 from rankwise.sources.tables import (EMPLOYEE_CHANGES_SCHEMA, load_employees, table_glob,
                                      type_employee_changes)
-from rankwise.streaming.common import read_stream, run_available
+from rankwise.streaming.common import read_if_exists, read_stream, run_available, write_batch_partition
 
 
-def snapshot_path(folder: str, batch_id: int) -> str:
-    return f"{folder}/snapshots/batch_id={batch_id}"
-
-
-def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The stored master of the highest completed batch, or None before the first batch."""
-    try:
-        files = spark.read.parquet(f"{folder}/snapshots").inputFiles()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    ids = {int(p.split("batch_id=")[1].split("/")[0]) for p in files if "batch_id=" in p}
-    return spark.read.parquet(snapshot_path(folder, max(ids))) if ids else None
-
-
-def apply_change_stream(stream: DataFrame, employees: DataFrame, folder: str, checkpoint: str):
+def stored_master(employees: DataFrame, folder: str) -> DataFrame:
+    """Winning event per id over the export and all stored batches (tombstones kept)."""
     spark = employees.sparkSession
+    base = master_from_export(employees)
+    changes = read_if_exists(spark, f"{folder}/changes")
+    if changes is None:
+        return base
+    stored = changes.select("employee_id", *RECORD, "last_change_id", "op", "last_changed_at")
+    events = base.unionByName(stored).select(
+        "employee_id", *RECORD, F.col("last_change_id").alias("change_id"), "op",
+        F.col("last_changed_at").alias("changed_at"))
+    return latest_state(events)
+
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = (spark.read.parquet(snapshot_path(folder, batch_id - 1)) if batch_id > 0
-                    else latest_snapshot(spark, folder))
-        stored = previous if previous is not None else master_from_export(employees)
-        merged = apply_changes_to_master(stored, type_employee_changes(batch))
-        merged.write.mode("overwrite").parquet(snapshot_path(folder, batch_id))
+def apply_change_stream(stream: DataFrame, folder: str, checkpoint: str):
+    """Store each batch's winning change per employee under ``folder``/changes."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        typed = type_employee_changes(batch)
+        winners = latest_state(typed.select("employee_id", *RECORD, "change_id", "op", "changed_at"))
+        write_batch_partition(winners, f"{folder}/changes", batch_id)
 
-    return run_available(stream.writeStream.foreachBatch(merge), checkpoint)
+    return run_available(stream.writeStream.foreachBatch(store), checkpoint)
 
 
 def streaming_employee_master(spark: SparkSession, data_dir: str, folder: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Staff master after streaming every change of the feed into it."""
     folder = folder or work_dir(spark, "employee_master")
-    employees = load_employees(spark, data_dir)
     stream = read_stream(spark, table_glob(data_dir, "employee_changes"), EMPLOYEE_CHANGES_SCHEMA,
                          max_files_per_trigger)
-    apply_change_stream(stream, employees, folder, f"{folder}/checkpoint")
-    stored = latest_snapshot(spark, folder)
-    if stored is None:
-        stored = master_from_export(employees)
-    return visible_master(stored)
+    apply_change_stream(stream, folder, f"{folder}/checkpoint")
+    return visible_master(stored_master(load_employees(spark, data_dir), folder))
