@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # let Spark delete checkpoint files of blocked windows once they are no longer used
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
