@@ -182,19 +182,31 @@ def sales_trend_summary_of(employees: DataFrame, raw_sale_records: DataFrame) ->
 def seller_growth_streaks_of(employees: DataFrame, raw_sale_records: DataFrame) -> DataFrame:
     """Longest run of consecutive 'Growth' sales per seller and the number of runs.
 
-    Gaps and islands: along a seller's sales, row number minus the running count of
-    Growth rows is constant inside a run of Growth rows, so each run is one group.
+    One ordered pass gives every sale its row number, the two amounts before it and the
+    one after it, so each row knows whether it is Growth (amount above a known previous
+    amount), whether the row before was, and whether the row after is. A run starts at a
+    Growth row not preceded by one and ends at a Growth row not followed by one. Only
+    these boundary rows go through a second, much smaller ordered pass, which pairs each
+    end with the start just before it (runs never interleave).
     """
-    trend = sales_trend_of(employees, raw_sale_records)
-    growth = F.when(F.col("sales_trend") == GROWTH, F.lit(1))
-    numbered = ordered_columns(trend, ["employee_id"], BY_DAY, BY_SALE, row_number="__rn",
-                               running_count={"__growths": growth})
-    runs = (numbered.where(F.col("sales_trend") == GROWTH)
-            .groupBy("employee_id", (F.col("__rn") - F.col("__growths")).alias("__island"))
-            .agg(F.count(F.lit(1)).alias("__len")))
-    per_seller = runs.groupBy("employee_id").agg(F.max("__len").alias("__longest"),
-                                                F.count(F.lit(1)).alias("__runs"))
-    sellers = trend.select("employee_id").distinct()
+    joined = joined_sales_of(employees, raw_sale_records).select(
+        "sale_id", "employee_id", "sale_date", "amount")
+    seq = _sellers_in_order(joined, row_number="__rn",
+                            lag={"__p1": ("amount", 1), "__p2": ("amount", 2)},
+                            lead={"__n1": ("amount", 1)})
+    grows = F.coalesce(F.col("amount") > F.col("__p1"), F.lit(False))
+    grew_before = F.coalesce(F.col("__p1") > F.col("__p2"), F.lit(False))
+    grows_after = F.coalesce(F.col("__n1") > F.col("amount"), F.lit(False))
+    marked = seq.select("employee_id", "__rn", (grows & ~grew_before).alias("__start"),
+                        (grows & ~grows_after).alias("__end"))
+    bounds = marked.where(F.col("__start") | F.col("__end"))
+    paired = ordered_columns(bounds, ["employee_id"], [asc("__rn")], [],
+                             lag={"__start_rn": ("__rn", 1)})
+    length = F.when(F.col("__start"), F.lit(1)).otherwise(F.col("__rn") - F.col("__start_rn") + 1)
+    per_seller = paired.groupBy("employee_id").agg(
+        F.max(F.when(F.col("__end"), length)).alias("__longest"),
+        F.count(F.when(F.col("__start"), F.lit(1))).alias("__runs"))
+    sellers = seq.select("employee_id").distinct()
     return sellers.join(per_seller, "employee_id", "left").select(
         "employee_id",
         F.coalesce("__longest", F.lit(0)).cast("int").alias("longest_growth_streak"),

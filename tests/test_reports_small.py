@@ -211,3 +211,14 @@ def test_empty_inputs_give_empty_results_with_schema(spark):
 
 def test_row_shape(spark):
     assert isinstance(staff.department_stats_of(employees_df(spark)).first(), Row)
+
+
+def test_growth_streaks_around_declines_and_nulls(spark):
+    emp = employees_df(spark, [(1, "a", "D", 1, None), (2, "b", "D", 1, None)])
+    amounts = [10.0, 20.0, 30.0, 5.0, 6.0, None, 7.0, 8.0, 9.0, 10.0]
+    rows = [(i + 1, 1, f"2024-01-{i + 1:02d}", a, "E", "x") for i, a in enumerate(amounts)]
+    rows.append((99, 2, "2024-01-01", 3.0, "E", "x"))
+    got = by(sales.seller_growth_streaks_of(emp, sales_df(spark, rows)).collect(), "employee_id")
+    # runs: 20, 30 | 6 | 8, 9, 10 (the row after NULL is a first sale again)
+    assert (got[1].longest_growth_streak, got[1].growth_streaks) == (3, 3)
+    assert (got[2].longest_growth_streak, got[2].growth_streaks) == (0, 0)
