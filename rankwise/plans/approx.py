@@ -57,7 +57,7 @@ def approx_top_sellers_of(raw_sale_records: DataFrame, min_share: float = 0.01,
     """
     sales = current_sales(raw_sale_records).where(F.col("employee_id").isNotNull())
     counts = sales.groupBy("employee_id").agg(F.count(F.lit(1)).alias("approx_sales"))
-    total = sales.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("approx_sales")).scalar()
     cut = (min_share + max_miss_share) / 2
     return counts.where(F.col("approx_sales") >= F.lit(cut) * total)
 

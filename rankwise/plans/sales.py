@@ -493,34 +493,39 @@ def sale_records_quality_report_of(employees: DataFrame, raw_sale_records: DataF
                                    hours: int = 48) -> DataFrame:
     """Counts of each kind of dirt in the raw feed (repeats included), one row per metric.
 
-    Distinct rows are distinct (sale_id, received_at) pairs, as equal pairs are copies.
+    One aggregation per sale_id carries every row-level count along with the number of
+    distinct versions (distinct received_at: equal (sale_id, received_at) rows are
+    copies), and a second, tiny aggregation adds them up; only the unknown-seller count
+    needs its own anti join.
     """
     raw = raw_sale_records
     parsed = parse_date("sale_date")
     deadline = parsed.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(hours))
-    versions = raw.select("sale_id", "received_at").distinct()
-    per_sale = versions.groupBy("sale_id").agg(F.count(F.lit(1)).alias("versions"))
-    distinct_rows = versions.select(F.count(F.lit(1))).scalar()
-    distinct_ids = per_sale.select(F.count(F.lit(1))).scalar()
-    corrected = per_sale.select(count_where(F.col("versions") >= 2)).scalar()
+    row_flags = {
+        "null_employee_id": F.col("employee_id").isNull(),
+        "null_sale_date": F.col("sale_date").isNull(),
+        "bad_sale_date": is_bad_date("sale_date"),
+        "null_amount": F.col("amount").isNull(),
+        "nonpositive_amount": F.col("amount") <= 0,
+        "null_region": F.col("region").isNull(),
+        "null_product_category": F.col("product_category").isNull(),
+        "late_rows": parsed.isNotNull() & (F.col("received_at") > deadline),
+    }
+    per_sale = raw.groupBy("sale_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("received_at").alias("versions"),
+        *[count_where(cond).alias(name) for name, cond in row_flags.items()])
     unknown = (raw.where(F.col("employee_id").isNotNull())
                .join(employee_keys(employees), "employee_id", "left_anti")
                .select(F.count(F.lit(1))).scalar())
-    row = raw.agg(
-        F.count(F.lit(1)).alias("rows"),
-        count_where(F.col("employee_id").isNull()).alias("null_employee_id"),
-        count_where(F.col("sale_date").isNull()).alias("null_sale_date"),
-        count_where(is_bad_date("sale_date")).alias("bad_sale_date"),
-        count_where(F.col("amount").isNull()).alias("null_amount"),
-        count_where(F.col("amount") <= 0).alias("nonpositive_amount"),
-        count_where(F.col("region").isNull()).alias("null_region"),
-        count_where(F.col("product_category").isNull()).alias("null_product_category"),
-        count_where(parsed.isNotNull() & (F.col("received_at") > deadline)).alias("late_rows"),
-    ).withColumns({
-        "distinct_sale_ids": distinct_ids, "repeated_rows": F.col("rows") - distinct_rows,
-        "corrected_sale_ids": corrected, "unknown_employee_id": unknown,
-    })
-    return metrics_table(row, SALE_METRICS)
+    row = per_sale.agg(
+        F.sum("rows").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_sale_ids"),
+        (F.sum("rows") - F.sum("versions")).alias("repeated_rows"),
+        count_where(F.col("versions") >= 2).alias("corrected_sale_ids"),
+        *[F.sum(name).alias(name) for name in row_flags],
+    ).withColumn("unknown_employee_id", unknown)
+    return metrics_table(row.na.fill(0), SALE_METRICS)
 
 
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
