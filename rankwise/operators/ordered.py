@@ -173,6 +173,9 @@ def ordered_columns(df: DataFrame, by: list[str], order: list[OrderSpec],
                   {name: column or expr}: aggregate over the whole group on every row
     group_rows    name for the number of rows in the group
     blocks        number of range blocks (default ``spark.sql.shuffle.partitions``)
+
+    The windowed blocks are checkpointed with every column of ``df``, and column pruning
+    cannot reach through a checkpoint: select the columns the result needs first.
     """
     lag, lead = dict(lag or {}), dict(lead or {})
     running_sum, running_count = dict(running_sum or {}), dict(running_count or {})

@@ -56,8 +56,10 @@ def employee_versions(employees: DataFrame, changes: DataFrame) -> DataFrame:
 
     Ordered per employee by changed_at then change_id (the export row first); the
     ordered pass is range-blocked so an employee with a huge history stays balanced.
+    Only the columns the history and the headcount use are carried.
     """
-    events = employee_events(employees, changes)
+    events = employee_events(employees, changes).select(
+        "employee_id", "change_id", "op", "changed_at", "salary", "department")
     return ordered_columns(events, ["employee_id"], [asc("changed_at")], [asc("change_id")],
                            lead={"valid_to": ("changed_at", 1)})
 

@@ -161,7 +161,8 @@ def sales_trend_of(employees: DataFrame, raw_sale_records: DataFrame) -> DataFra
 
 def sales_trend_from(joined: DataFrame) -> DataFrame:
     """``sales_trend`` on sales already joined to their sellers."""
-    out = _sellers_in_order(joined, lag={"previous_sale": ("amount", 1)})
+    narrow = joined.select("sale_id", "employee_id", "employee_name", "sale_date", "amount")
+    out = _sellers_in_order(narrow, lag={"previous_sale": ("amount", 1)})
     return out.select(
         "sale_id", "employee_id", "employee_name", "sale_date", "amount", "previous_sale",
         trend_label("amount", "previous_sale", FIRST_SALE).alias("sales_trend"),
@@ -259,6 +260,8 @@ def sales_performance_of(employees: DataFrame, raw_sale_records: DataFrame) -> D
 
 def sales_performance_from(joined: DataFrame) -> DataFrame:
     """``sales_performance`` on sales already joined to their sellers."""
+    joined = joined.select("sale_id", "employee_id", "employee_name", "region",
+                           "product_category", "amount")
     money = as_money("amount")
     by_amount = [desc("amount", nulls_last=True)]
     regional = ordered_columns(joined, ["region"], by_amount, BY_SALE, rank="regional_rank",

@@ -108,13 +108,14 @@ def salary_rankings_of(employees: DataFrame) -> DataFrame:
 
 def salary_quartiles_of(employees: DataFrame, tiles: int = 4) -> DataFrame:
     """Pay quartile within the department; quartile 1 is the best paid."""
-    out = ordered_columns(employees, ["department"], BY_PAY, BY_ID, ntile=(tiles, "salary_quartile"))
+    out = ordered_columns(employees.select(*ROSTER_COLUMNS), ["department"], BY_PAY, BY_ID,
+                          ntile=(tiles, "salary_quartile"))
     return out.select(*ROSTER_COLUMNS, "salary_quartile")
 
 
 def salary_neighbors_of(employees: DataFrame) -> DataFrame:
     """Pay of the next lower and higher paid colleague and the gaps to them."""
-    out = ordered_columns(employees, ["department"], [asc("salary")], BY_ID,
+    out = ordered_columns(employees.select(*ROSTER_COLUMNS), ["department"], [asc("salary")], BY_ID,
                           lag={"previous_salary": ("salary", 1)},
                           lead={"next_salary": ("salary", 1)})
     return out.select(
@@ -146,7 +147,8 @@ def salary_extremes_of(employees: DataFrame) -> DataFrame:
 
 def _peer_stats(employees: DataFrame) -> DataFrame:
     """Rank by pay plus department mean, max and min of non-null salaries."""
-    out = ordered_columns(employees, ["department"], BY_PAY, BY_ID, rank="dept_rank",
+    out = ordered_columns(employees.select(*ROSTER_COLUMNS), ["department"], BY_PAY, BY_ID,
+                          rank="dept_rank",
                           group_sum={"__pay_sum": F.col("salary").cast("long")},
                           group_count={"__pay_n": "salary"},
                           group_max={"dept_max_salary": "salary"},
@@ -166,7 +168,8 @@ def salary_peer_comparison_of(employees: DataFrame) -> DataFrame:
 
 def bonus_tiers_of(employees: DataFrame) -> DataFrame:
     """Bonus tier and amount from the pay rank in the department (ties share a tier)."""
-    out = ordered_columns(employees, ["department"], BY_PAY, BY_ID, rank="dept_rank")
+    out = ordered_columns(employees.select(*ROSTER_COLUMNS), ["department"], BY_PAY, BY_ID,
+                          rank="dept_rank")
     return out.select(*ROSTER_COLUMNS, "dept_rank",
                       bonus_tier("dept_rank").alias("bonus_tier"),
                       bonus_amount("dept_rank", "salary").alias("bonus_amount"))
@@ -213,7 +216,8 @@ def company_salary_rank_of(employees: DataFrame) -> DataFrame:
     The whole company is one ordered group; ``ordered_columns`` spreads it over range
     blocks instead of a single-partition window.
     """
-    out = ordered_columns(employees, [], BY_PAY, BY_ID, rank="company_rank",
+    out = ordered_columns(employees.select("employee_id", "salary"), [], BY_PAY, BY_ID,
+                          rank="company_rank",
                           dense_rank="company_dense_rank", ntile=(100, "pay_percentile"))
     return out.select("employee_id", "salary", "company_rank", "company_dense_rank", "pay_percentile")
 
