@@ -201,7 +201,6 @@ def ordered_columns(df: DataFrame, by: list[str], order: list[OrderSpec],
     w_cum = w_full.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     need_ties = bool(rank or dense_rank)
-    need_size = bool(ntile or group_rows)
     lag_k = max([k for _, k in lag.values()], default=0)
     lead_k = max([k for _, k in lead.values()], default=0)
     lag_cols = sorted({values[n] for n in lag})
