@@ -44,7 +44,7 @@ def approx_distinct_sellers_by_region_of(raw_sale_records: DataFrame) -> DataFra
     """Estimated distinct non-null sellers per region over all raw rows."""
     sketch = F.hll_sketch_agg(F.col("employee_id"), HLL_LG_K)
     out = raw_sale_records.groupBy("region").agg(sketch.alias("sketch"))
-    return out.select("region", F.hll_sketch_estimate("sketch").cast("long").alias("approx_sellers"))
+    return out.select("region", F.round(F.hll_sketch_estimate("sketch")).cast("long").alias("approx_sellers"))
 
 
 def approx_top_sellers_of(raw_sale_records: DataFrame, min_share: float = 0.01,
