@@ -308,6 +308,30 @@ def seller_rank_in_department_of(employees: DataFrame, raw_sale_records: DataFra
                          percent("__total", "__dept").alias("percent_of_department"))
 
 
+def seller_vs_department_peers_of(employees: DataFrame, raw_sale_records: DataFrame) -> DataFrame:
+    """Each seller's total against the department's sellers: rank, mean, best and gap.
+
+    The peer comparison of pay applied to sales: one ordered pass over seller totals per
+    department gives the rank, and the department mean, best total and seller count ride
+    along as group statistics of the same pass.
+    """
+    joined = joined_sales_of(employees, raw_sale_records)
+    totals = joined.groupBy("employee_id", "department").agg(F.sum(as_money("amount")).alias("__total"))
+    totals = totals.withColumn("total_amount", _dec_to_double("__total"))
+    ranked = ordered_columns(totals, ["department"], [desc("total_amount", nulls_last=True)],
+                             [asc("employee_id")], rank="department_rank", group_rows="seller_count",
+                             group_sum={"__dept": F.col("__total")},
+                             group_count={"__priced": F.col("__total")},
+                             group_max={"__best": F.col("__total")})
+    best = _dec_to_double("__best")
+    return ranked.select(
+        "employee_id", "department", "total_amount", "department_rank", "seller_count",
+        F.try_divide(_dec_to_double("__dept"), F.col("__priced")).alias("department_avg_total"),
+        best.alias("department_best_total"),
+        (best - F.col("total_amount")).alias("gap_to_best"),
+        percent("total_amount", best).alias("percent_of_best"))
+
+
 def sale_amount_quartiles_by_region_of(raw_sale_records: DataFrame, tiles: int = 4) -> DataFrame:
     """Quartile of each sale's amount within its region, quartile 1 the largest."""
     sales = current_sales(raw_sale_records).where(F.col("amount").isNotNull())
@@ -610,6 +634,10 @@ def seller_rank_in_department(spark, data_dir):
     return seller_rank_in_department_of(_emp(spark, data_dir), _raw(spark, data_dir))
 
 
+def seller_vs_department_peers(spark, data_dir):
+    return seller_vs_department_peers_of(_emp(spark, data_dir), _raw(spark, data_dir))
+
+
 def sale_amount_quartiles_by_region(spark, data_dir):
     return sale_amount_quartiles_by_region_of(_raw(spark, data_dir))
 

@@ -153,6 +153,23 @@ SELECT employee_id, department, CAST(tot AS DOUBLE) AS total_amount,
     AS percent_of_department
 FROM t"""
 
+SELLER_VS_DEPARTMENT_PEERS_SQL = f"""
+WITH {JOINED_SALES},
+t AS (SELECT employee_id, department, SUM({MONEY}) AS tot FROM joined_t GROUP BY employee_id, department),
+p AS (
+  SELECT employee_id, department, CAST(tot AS DOUBLE) AS total_amount,
+    CAST(rank() OVER (PARTITION BY department ORDER BY CAST(tot AS DOUBLE) DESC NULLS LAST) AS INTEGER)
+      AS department_rank,
+    COUNT(*) OVER (PARTITION BY department) AS seller_count,
+    CAST(SUM(tot) OVER (PARTITION BY department) AS DOUBLE)
+      / NULLIF(COUNT(tot) OVER (PARTITION BY department), 0) AS department_avg_total,
+    CAST(MAX(tot) OVER (PARTITION BY department) AS DOUBLE) AS department_best_total
+  FROM t)
+SELECT employee_id, department, total_amount, department_rank, seller_count, department_avg_total,
+       department_best_total, department_best_total - total_amount AS gap_to_best,
+       total_amount / NULLIF(department_best_total, 0) * 100 AS percent_of_best
+FROM p"""
+
 SALE_AMOUNT_QUARTILES_BY_REGION_SQL = f"""
 WITH {CURRENT_SALES}
 SELECT sale_id, region, amount,

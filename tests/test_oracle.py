@@ -64,6 +64,8 @@ CASES = {
     "top_sellers_by_region": (sales.top_sellers_by_region, sales_sql.TOP_SELLERS_BY_REGION_SQL),
     "top_sales_by_category": (sales.top_sales_by_category, sales_sql.TOP_SALES_BY_CATEGORY_SQL),
     "seller_rank_in_department": (sales.seller_rank_in_department, sales_sql.SELLER_RANK_IN_DEPARTMENT_SQL),
+    "seller_vs_department_peers": (sales.seller_vs_department_peers,
+                                   sales_sql.SELLER_VS_DEPARTMENT_PEERS_SQL),
     "sale_amount_quartiles_by_region": (sales.sale_amount_quartiles_by_region,
                                         sales_sql.SALE_AMOUNT_QUARTILES_BY_REGION_SQL),
     "seller_sales_summary": (sales.seller_sales_summary, sales_sql.SELLER_SALES_SUMMARY_SQL),
