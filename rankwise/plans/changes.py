@@ -122,7 +122,7 @@ def employee_changes_quality_report_of(raw_changes: DataFrame, employees: DataFr
 
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
 
-def _inputs(spark, data_dir):
+def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_employees(spark, data_dir), load_employee_changes(spark, data_dir)
 
 
@@ -131,19 +131,19 @@ def load_employee_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_employee_changes(spark, data_dir)
 
 
-def employee_master_upsert(spark, data_dir):
+def employee_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return employee_master_upsert_of(*_inputs(spark, data_dir))
 
 
-def employee_salary_history(spark, data_dir):
+def employee_salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return employee_salary_history_of(*_inputs(spark, data_dir))
 
 
-def department_monthly_headcount(spark, data_dir):
+def department_monthly_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return department_monthly_headcount_of(*_inputs(spark, data_dir))
 
 
-def employee_changes_quality_report(spark, data_dir):
+def employee_changes_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return employee_changes_quality_report_of(read_raw(spark, data_dir, "employee_changes"),
                                               read_raw(spark, data_dir, "employees"))
 

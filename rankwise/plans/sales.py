@@ -557,11 +557,11 @@ def sale_records_quality_report_of(employees: DataFrame, raw_sale_records: DataF
 
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
 
-def _emp(spark, data_dir):
+def _emp(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_employees(spark, data_dir)
 
 
-def _raw(spark, data_dir):
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "sale_records")
 
 
@@ -570,125 +570,125 @@ def load_sale_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_sale_records(_raw(spark, data_dir))
 
 
-def sales_with_known_amount(spark, data_dir):
+def sales_with_known_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_with_known_amount_of(_raw(spark, data_dir))
 
 
-def orphan_sales(spark, data_dir):
+def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_sales_of(_emp(spark, data_dir), _raw(spark, data_dir))
 
 
-def employee_sales(spark, data_dir):
+def employee_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return employee_sales_of(_emp(spark, data_dir), _raw(spark, data_dir))
 
 
-def late_sales_report(spark, data_dir):
+def late_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_sales_report_of(_raw(spark, data_dir))
 
 
-def sales_before_hire(spark, data_dir):
+def sales_before_hire(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_before_hire_of(_emp(spark, data_dir), _raw(spark, data_dir))
 
 
-def days_to_first_sale(spark, data_dir):
+def days_to_first_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     return days_to_first_sale_of(_emp(spark, data_dir), _raw(spark, data_dir))
 
 
-def sales_running_totals(spark, data_dir):
+def sales_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_running_totals_of(_emp(spark, data_dir), _raw(spark, data_dir))
 
 
-def sales_trend(spark, data_dir):
+def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_trend_of(_emp(spark, data_dir), _raw(spark, data_dir))
 
 
-def sales_trend_summary(spark, data_dir):
+def sales_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_trend_summary_of(_emp(spark, data_dir), _raw(spark, data_dir))
 
 
-def seller_growth_streaks(spark, data_dir):
+def seller_growth_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return seller_growth_streaks_of(_emp(spark, data_dir), _raw(spark, data_dir))
 
 
-def seller_first_last_sale(spark, data_dir):
+def seller_first_last_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     return seller_first_last_sale_of(_raw(spark, data_dir))
 
 
-def seller_days_between_sales(spark, data_dir):
+def seller_days_between_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return seller_days_between_sales_of(_raw(spark, data_dir))
 
 
-def sales_performance(spark, data_dir):
+def sales_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_performance_of(_emp(spark, data_dir), _raw(spark, data_dir))
 
 
-def top_sellers_by_region(spark, data_dir, k: int = 10):
+def top_sellers_by_region(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return top_sellers_by_region_of(_raw(spark, data_dir), k)
 
 
-def top_sales_by_category(spark, data_dir, k: int = 5):
+def top_sales_by_category(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return top_sales_by_category_of(_raw(spark, data_dir), k)
 
 
-def seller_rank_in_department(spark, data_dir):
+def seller_rank_in_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return seller_rank_in_department_of(_emp(spark, data_dir), _raw(spark, data_dir))
 
 
-def seller_vs_department_peers(spark, data_dir):
+def seller_vs_department_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     return seller_vs_department_peers_of(_emp(spark, data_dir), _raw(spark, data_dir))
 
 
-def sale_amount_quartiles_by_region(spark, data_dir):
+def sale_amount_quartiles_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return sale_amount_quartiles_by_region_of(_raw(spark, data_dir))
 
 
-def seller_sales_summary(spark, data_dir):
+def seller_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return seller_sales_summary_of(_raw(spark, data_dir))
 
 
-def department_sales_summary(spark, data_dir):
+def department_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return department_sales_summary_of(_emp(spark, data_dir), _raw(spark, data_dir))
 
 
-def sales_to_salary_ratio(spark, data_dir):
+def sales_to_salary_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_to_salary_ratio_of(_emp(spark, data_dir), _raw(spark, data_dir))
 
 
-def region_category_rollup(spark, data_dir):
+def region_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_category_rollup_of(_raw(spark, data_dir))
 
 
-def daily_region_sales(spark, data_dir):
+def daily_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_region_sales_of(_raw(spark, data_dir))
 
 
-def monthly_category_sales(spark, data_dir):
+def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_category_sales_of(_raw(spark, data_dir))
 
 
-def seller_region_mix(spark, data_dir):
+def seller_region_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return seller_region_mix_of(_raw(spark, data_dir))
 
 
-def region_share_of_total(spark, data_dir):
+def region_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_share_of_total_of(_raw(spark, data_dir))
 
 
-def region_daily_running_totals(spark, data_dir):
+def region_daily_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_daily_running_totals_of(_raw(spark, data_dir))
 
 
-def region_daily_moving_average(spark, data_dir):
+def region_daily_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_daily_moving_average_of(_raw(spark, data_dir))
 
 
-def seller_monthly_growth(spark, data_dir):
+def seller_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return seller_monthly_growth_of(_raw(spark, data_dir))
 
 
-def region_monthly_trend(spark, data_dir):
+def region_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_monthly_trend_of(_raw(spark, data_dir))
 
 
-def sale_records_quality_report(spark, data_dir):
+def sale_records_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sale_records_quality_report_of(_emp(spark, data_dir), _raw(spark, data_dir))
