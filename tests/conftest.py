@@ -9,8 +9,8 @@ from rankwise.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "rankwise-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="rankwise-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rankwise-tests-"))
     yield session
 
 
