@@ -8,6 +8,7 @@ published tables: the cluster names it in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,12 +51,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the session's ``spark.checkpoint.dir``.
 
-    The context reads that setting only when it starts; a session that names the folder
-    later is honoured here. Raises when no folder is named at all.
+    A session running in local mode with no folder named gets a fresh temporary one (a
+    single machine has no shared storage to name); on a cluster, a missing folder is an
+    error, as a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark))
+    if sc.getCheckpointDir():
+        return
+    if not spark.conf.get("spark.checkpoint.dir", None) and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rankwise-checkpoints-"))
+        return
+    sc.setCheckpointDir(checkpoint_root(spark))
 
 
 def work_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
@@ -64,6 +70,7 @@ def work_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
     Passing the same ``run_id`` again returns the same folder, which is how a stopped
     job resumes; leaving it out gives a fresh folder.
     """
+    ensure_checkpoint_dir(spark)
     return f"{checkpoint_root(spark)}/rankwise/{name}/{run_id or uuid.uuid4().hex}"
 
 
