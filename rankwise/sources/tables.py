@@ -68,6 +68,16 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder written by an earlier run, or None when nothing is there yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
 def type_employees(raw: DataFrame) -> DataFrame:
     """Every staff row, hire_date parsed; names and departments untouched."""
     return raw.withColumn("hire_date", parse_date("hire_date"))

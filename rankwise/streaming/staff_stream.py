@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from rankwise.plans.changes import RECORD, latest_state, master_from_export, visible_master
 from rankwise.session import work_dir
-from rankwise.sources.tables import (EMPLOYEE_CHANGES_SCHEMA, load_employees, table_glob,
-                                     type_employee_changes)
-from rankwise.streaming.common import read_if_exists, read_stream, run_available, write_batch_partition
+from rankwise.sources.tables import (EMPLOYEE_CHANGES_SCHEMA, load_employees, read_if_exists,
+                                     table_glob, type_employee_changes)
+from rankwise.streaming.common import read_stream, run_available, write_batch_partition
 
 
 def stored_master(employees: DataFrame, folder: str) -> DataFrame:
