@@ -15,6 +15,10 @@ the data. ``ordered_columns`` computes the same results with every task bounded:
    straddle a block edge, distinct-value offsets for dense ranks, running-sum offsets,
    whole-group aggregates, and values just across the block edge for lag/lead.
 
+The locally windowed rows are checkpointed between steps 2 and 3, so the summary and the
+corrected output read the same blocks and the rows cross the network only twice (range
+shuffle, then the shuffle on (group, block)).
+
 ``plain_ordered_columns`` has the same signature on ordinary windows. It is the
 specification the blocked version is tested against, and the right tool when groups are
 bounded by construction (e.g. days of a calendar after a daily aggregation).
