@@ -11,6 +11,11 @@ import duckdb
 TABLES = ("employees", "sale_records", "employee_changes")
 
 
+# DuckDB result types and the Spark types a report must return for them.
+SPARK_TYPE_OF = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+                 "DATE": "date", "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean"}
+
+
 def duckdb_rows(data_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -18,7 +23,7 @@ def duckdb_rows(data_dir: str, sql: str):
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
+    cols = [(d[0], SPARK_TYPE_OF.get(str(d[1]), str(d[1]))) for d in cur.description]
     return cols, cur.fetchall()
 
 
@@ -41,9 +46,10 @@ def spark_rows(df):
 
 
 def compare(df, data_dir: str, sql: str, digits: int = 6):
-    """Return (spark_only, oracle_only) multisets after rounding floats to ``digits``."""
+    """Check names and types, then return (spark_only, oracle_only) multisets after
+    rounding floats to ``digits``."""
     cols, expected = duckdb_rows(data_dir, sql)
-    assert list(df.columns) == cols, f"columns differ: {df.columns} vs {cols}"
+    assert df.dtypes == cols, f"columns or types differ: {df.dtypes} vs {cols}"
     got = normalise(spark_rows(df), digits)
     want = normalise(expected, digits)
     return got - want, want - got
