@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankwise.llm.storage import stored
+from rankwise.llm.storage import settled, stored
 
 
 def _with_least(links: DataFrame) -> DataFrame:
@@ -15,6 +15,7 @@ def _with_least(links: DataFrame) -> DataFrame:
     return links.join(least, "a")
 
 
+@settled
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the links a-b; component is its least node.
 

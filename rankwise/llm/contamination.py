@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.llm.storage import stored
+from rankwise.llm.storage import settled, stored
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -39,6 +39,7 @@ def fingerprints(rows: DataFrame, window: int, name: str) -> DataFrame:
     return rows.withColumn("grams", spans("units", gram)).withColumn(name, least).drop("grams")
 
 
+@settled
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text", window: int = 13,
                   least_percent: int = 5) -> DataFrame:

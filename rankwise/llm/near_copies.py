@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from rankwise.llm import rolling
 from rankwise.llm.components import components
-from rankwise.llm.storage import stored
+from rankwise.llm.storage import settled, stored
 
 #: A signature has CHUNKS chunks of CHUNK_SYMBOLS minima; one minimum of a chunk may differ.
-CHUNKS, CHUNK_SYMBOLS = 10, 5
+CHUNKS, CHUNK_SYMBOLS = 8, 5
 FACTORS = rolling.scramble(np.arange(1, 1 + CHUNKS * CHUNK_SYMBOLS, dtype=np.uint64) * np.uint64(rolling.BASE))
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -106,6 +106,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(can_reach(shared, F.size("of_a"), F.size("of_b"), percent)).select("a", "b"))
 
 
+@settled
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
                 percent: int = 80) -> DataFrame:
     """Group documents whose word shingles are alike by at least `percent` of their union.
@@ -129,8 +130,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     reach = can_reach(F.least("size", "pivot.size"), F.col("size"), F.col("pivot.size"), percent)
     pairs = shared.where(F.col("id") != F.col("pivot.id")).where(reach).select(F.col("pivot.id").alias("a"), F.col("id").alias("b"))
     wanted = shared.select("id").distinct()
-    sets = stored(rows.join(wanted, "id").mapInArrow(shingle_sets(shingle), f"id {kind}, shingles array<long>")
-                  .dropDuplicates(["id"]), "sets")
+    sets = stored(rows.join(wanted, "id").mapInArrow(shingle_sets(shingle), f"id {kind}, shingles array<long>"), "sets")
     links = stored(confirmed(pairs.distinct(), sets, percent), "links")
     groups = stored(components(links), "groups")
 

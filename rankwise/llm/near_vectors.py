@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.llm.components import components
-from rankwise.llm.storage import groups_for, stored
+from rankwise.llm.storage import groups_for, settled, stored
 
 #: Reference points, drawn by a hash of the id; nearest ones kept of each vector; how many
 #: of these two vectors must share.
@@ -103,6 +103,7 @@ def compared(members: DataFrame, least: float, count: bool, kind: str) -> DataFr
     return members.groupBy(shard.alias("shard")).applyInPandas(compare(least, count), f"a {kind}, b {'long' if count else kind}")
 
 
+@settled
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least: float = 0.9) -> DataFrame:
     """Link vectors whose cosine is at least `least`.
 

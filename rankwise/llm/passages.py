@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankwise.llm import rolling
-from rankwise.llm.storage import groups_for, stored
+from rankwise.llm.storage import groups_for, settled, stored
 
 #: Different texts under one anchor that are compared in one task.
 CROWD = 256
@@ -91,6 +91,7 @@ def cut_passages(window: int, words: bool) -> Callable:
     return run
 
 
+@settled
 def repeated_windows(docs: DataFrame, window: int, gram: int, words: bool, earlier: bool,
                      compare: Callable[[pd.DataFrame], pd.DataFrame], crowd: int = CROWD) -> DataFrame:
     """Ranges of window starts whose content occurs elsewhere.

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankwise.llm import rolling
-from rankwise.llm.storage import scratch_folder, stored
+from rankwise.llm.storage import scratch_folder, settled, stored
 
 #: How the rank files of byte-level BPE split a text into pieces.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -139,6 +139,7 @@ def write_shard(folder: str, per_shard: int):
     return run
 
 
+@settled
 def write_sequences(docs: DataFrame, vocabulary: str, folder: str | None = None, id_col: str = "doc_id", text_col: str = "text",
                     length: int = SEQUENCE_TOKENS, per_shard: int = SHARD_SEQUENCES, key: int = 1) -> DataFrame:
     """Write the token sequences of `docs` to `folder` and list them.
@@ -172,7 +173,7 @@ def write_sequences(docs: DataFrame, vocabulary: str, folder: str | None = None,
     placed = numbered.mapInArrow(place_all(count, key), f"number long, n_tokens int, docs array<{name}>, tokens binary, slot long")
     written = placed.groupBy(F.floor(F.col("slot") / per_shard).alias("range")).applyInPandas(
         write_shard(folder, per_shard), f"slot long, shard string, byte_offset long, number long, n_tokens int, docs array<{name}>")
-    return stored(written.withColumn("folder", F.lit(folder)), "listing")
+    return written.withColumn("folder", F.lit(folder))
 
 
 def read_sequences(folder: str, slot: int, n: int, length: int = SEQUENCE_TOKENS, per_shard: int = SHARD_SEQUENCES,

@@ -56,7 +56,7 @@ def bytes_left(rows, window):
 
 @pytest.mark.parametrize("crowd", [1, 256])
 def test_words_match_brute_force(spark, monkeypatch, crowd):
-    monkeypatch.setattr(repeated_words.repeated_windows, "__defaults__", (crowd,))
+    monkeypatch.setattr(repeated_words.repeated_windows.__wrapped__, "__defaults__", (crowd,))
     rows = small_corpus(crowd)
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string").repartition(5)
     got = {r[0]: tuple(r)[1:] for r in repeated_words.remove_repeated_words(docs, window=12).collect()}
@@ -66,7 +66,7 @@ def test_words_match_brute_force(spark, monkeypatch, crowd):
 
 @pytest.mark.parametrize("crowd", [1, 256])
 def test_bytes_match_brute_force(spark, monkeypatch, crowd):
-    monkeypatch.setattr(repeated_bytes.repeated_windows, "__defaults__", (crowd,))
+    monkeypatch.setattr(repeated_bytes.repeated_windows.__wrapped__, "__defaults__", (crowd,))
     rows = small_corpus(crowd + 7)
     docs = spark.createDataFrame(rows, "doc_id long, text string, id string").repartition(5)
     got = {r[0]: (*r[1:4], bytes(r[4])) for r in repeated_bytes.remove_repeated_bytes(docs, window=60).collect()}
