@@ -12,10 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.llm import rolling
+from rankwise.llm.sampling import drawn
 
 BUCKET_BITS, DIMENSIONS = 16, 16
 SUBWORD_BYTES = (2, 3, 4)
@@ -132,11 +133,8 @@ def identify(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_
     are left out, ids may be null or repeated, and an empty table gives an empty result. Without
     any labelled text there is nothing to predict, and every text is `und`.
     """
-    draw = Window.partitionBy("lang").orderBy("draw", "text")
-    few = (labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col)).alias("draw"))
-           .where("lang is not null and text is not null")
-           .withColumn("place", F.row_number().over(draw)).where(F.col("place") <= sample)
-           .select("lang", "text").orderBy("lang", "place").collect())
+    known = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("draw"))
+    few = drawn(known.where("lang is not null and text is not null"), "lang", "draw", sample).orderBy("lang", "draw").collect()
     few = [(r.lang, r.text) for r in few if has_letter(r.text)]
     languages, table = train([t for _, t in few], [lang for lang, _ in few]) if few else ([UNKNOWN], np.zeros((1 << BUCKET_BITS, 1), np.float32))
     kind = docs.schema[id_col].dataType.simpleString()

@@ -16,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.llm import rolling
 from rankwise.llm.language import fold
+from rankwise.llm.sampling import drawn
 
 #: Letters are 1-26, bytes beyond ASCII share 27-31, all else is 0.
 SYMBOL = np.zeros(256, np.uint16)
@@ -183,9 +184,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     examples every text scores low.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    draw = Window.partitionBy("label").orderBy("draw", "id")
-    few = (labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.xxhash64(F.col(id_col)).alias("draw"))
-           .where("label in (0, 1)").withColumn("place", F.row_number().over(draw)).where(F.col("place") <= sample))
+    given = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.xxhash64(F.col(id_col)).alias("draw"))
+    few = drawn(given.where("label in (0, 1)"), "label", "draw", sample)
     # at most 2 * sample ids
     known = (rows.join(F.broadcast(few.select("id", "label")), "id").where("text is not null")
              .select("label", "text", F.xxhash64("id", "text").alias("draw"))
