@@ -6,8 +6,9 @@ place left out finds every such pair. Candidates are confirmed on the full shing
 
 Groups of near copies can be large, so their pairs are never listed. Documents with equal
 sets are one node; each index entry first links its documents to one of them. Only entries
-that still join separate groups are looked at again, and there only pairs whose shared
-shingles could reach the threshold at all.
+that still join separate groups are looked at again, and there only documents whose shared
+shingles could reach the threshold at all. Entries with many of these are put together to
+families, which are compared in blocks.
 """
 
 from __future__ import annotations
@@ -15,17 +16,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.llm import rolling
+from rankwise.llm.blocks import in_blocks, spanning_links
 from rankwise.llm.components import components
 from rankwise.llm.storage import settled, stored
 
 #: A signature has CHUNKS chunks of CHUNK_SYMBOLS minima; one minimum of a chunk may differ.
 CHUNKS, CHUNK_SYMBOLS = 8, 5
 FACTORS = rolling.scramble(np.arange(1, 1 + CHUNKS * CHUNK_SYMBOLS, dtype=np.uint64) * np.uint64(rolling.BASE))
+#: Unlinked documents of one index entry whose pairs are joined; more are compared in blocks.
+FEW, BLOCK = 32, 512
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -106,6 +111,42 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(can_reach(shared, F.size("of_a"), F.size("of_b"), percent)).select("a", "b"))
 
 
+def compare_sets(percent: int):
+    """Links between separate groups of a family, as a spanning forest, for one pair of blocks."""
+    def run(block: pd.DataFrame) -> pd.DataFrame:
+        ids, side, group = (block[c].to_numpy() for c in ("id", "block", "component"))
+        size = block["shingles"].map(len).to_numpy()
+        _, column, times = np.unique(np.concatenate(block["shingles"].tolist()), return_inverse=True, return_counts=True)
+        row, shared = np.repeat(np.arange(len(ids)), size), times[column] > 1
+        row, column = row[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        common = np.zeros((len(ids), len(ids)), np.float32)
+        for first in range(0, int((times > 1).sum()), 8192):  # bounds the memory
+            a, b = np.searchsorted(column, [first, first + 8192])
+            held = np.zeros((len(ids), 8192), np.float32)
+            held[row[a:b], column[a:b] - first] = 1
+            common += held @ held.T
+        linked = (100 + percent) * common.astype(np.int64) >= percent * (size[:, None] + size)
+        linked &= group[:, None] != group
+        if block["low"].iloc[0] != block["high"].iloc[0]:
+            linked &= side[:, None] != side
+        one, other = spanning_links(linked)
+        return pd.DataFrame({"a": ids[one], "b": ids[other]})
+    return run
+
+
+def family_links(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links among the documents of crowded index entries (key, id, component)."""
+    least = stored(entries.groupBy("key").agg(F.min("id").alias("b")), "least")
+    families = components(entries.join(least, "key").select(F.col("id").alias("a"), "b").distinct())
+    groups = entries.select("id", "component").distinct()
+    members = (families.select(F.col("component").alias("key"), F.col("node").alias("id")).join(groups, "id"))
+    kind = entries.schema["id"].dataType.simpleString()
+    return (in_blocks(members, BLOCK).select("key", "id", "component", "block", "pair.low", "pair.high").join(sets, "id")
+            .groupBy("key", "low", "high").applyInPandas(compare_sets(percent), f"a {kind}, b {kind}"))
+
+
 @settled
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
                 percent: int = 80) -> DataFrame:
@@ -144,12 +185,16 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     common = open_sets.join(stored(common.select("shingle"), "common"), "shingle").groupBy("id").agg(F.count("*").alias("common"))
     # no partner can share more than the shingles that other open documents have as well
     left = stored(apart.join(common, "id").where(F.col("common") * 100 >= F.col("size") * percent), "left")
-    x, y = left.alias("x"), left.alias("y")
+    sizes = stored(left.groupBy("key").agg((F.count("*") > FEW).alias("crowded"), F.min("component").alias("low"),
+                                           F.max("component").alias("high")).where("low < high").select("key", "crowded"), "sizes")
+    left = stored(left.join(sizes, "key"), "left")
+    crowded = left.where("crowded")
+    x, y = left.where("not crowded").alias("x"), left.where("not crowded").alias("y")
     pairs = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
                     & (F.col("x.component") != F.col("y.component"))
                     & can_reach(F.least("x.common", "y.common"), F.col("x.size"), F.col("y.size"), percent))
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    more = stored(confirmed(pairs, sets, percent), "links")
+    more = stored(confirmed(pairs, sets, percent).union(family_links(crowded, sets, percent)), "links")
     if not more.isEmpty():
         groups = stored(components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)), "groups")
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankwise.llm.blocks import in_blocks, spanning_links
 from rankwise.llm.components import components
 from rankwise.llm.storage import groups_for, settled, stored
 
@@ -53,21 +54,6 @@ def list_keys(pivots: list[list[float]]):
     return run
 
 
-def in_blocks(members: DataFrame) -> DataFrame:
-    """Give members (key, id, ...) the pairs of blocks in which they are compared.
-
-    A group of up to BLOCK members has one block; every two members of a larger group meet in
-    exactly one pair of blocks, and no task holds more than two blocks.
-    """
-    sizes = stored(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "sizes")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    pair = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                                 lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high"))))
-    return (members.join(sizes, "key").withColumn("blocks", blocks).withColumn("block", block)
-            .withColumn("pair", pair).drop("n", "blocks"))
-
-
 def compare(least: float, count: bool):
     """Links of each group and pair of blocks in a shard: a spanning forest, or how many each vector has."""
     def run(shard: pd.DataFrame) -> pd.DataFrame:
@@ -82,22 +68,14 @@ def compare(least: float, count: bool):
             if count:
                 found.append(pd.DataFrame({"a": ids, "b": linked @ copies}))
                 continue
-            group_of = np.arange(len(ids))
-            while True:
-                least_near = np.where(linked, group_of, len(ids)).min(axis=1, initial=len(ids))
-                new = np.minimum(group_of, least_near)
-                new = new[new]
-                if (new == group_of).all():
-                    break
-                group_of = new
-            joined = group_of != np.arange(len(ids))
-            found.append(pd.DataFrame({"a": ids[joined], "b": ids[group_of[joined]]}))
+            one, other = spanning_links(linked)
+            found.append(pd.DataFrame({"a": ids[one], "b": ids[other]}))
         return pd.concat(found)[["a", "b"]]
     return run
 
 
 def compared(members: DataFrame, least: float, count: bool, kind: str) -> DataFrame:
-    members = stored(in_blocks(members).select("key", "id", "copies", "vector", "block", "pair.low", "pair.high"), "members")
+    members = stored(in_blocks(members, BLOCK).select("key", "id", "copies", "vector", "block", "pair.low", "pair.high"), "members")
     shards = groups_for(members.sparkSession, members.count(), BLOCK)
     shard = F.pmod(F.xxhash64("key", "low", "high"), F.lit(shards))
     return members.groupBy(shard.alias("shard")).applyInPandas(compare(least, count), f"a {kind}, b {'long' if count else kind}")

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+import rankwise.llm.near_copies as near_copies_module
 from rankwise.llm.components import components
 from rankwise.llm.near_copies import near_copies
 
@@ -21,7 +24,10 @@ def brute(rows, n, percent):
         label = new
 
 
-def test_groups_match_brute_force(spark):
+@pytest.mark.parametrize("few, block", [(32, 512), (2, 9)])
+def test_groups_match_brute_force(spark, monkeypatch, few, block):
+    monkeypatch.setattr(near_copies_module, "FEW", few)
+    monkeypatch.setattr(near_copies_module, "BLOCK", block)
     rng = random.Random(3)
     word = lambda: f"w{rng.randrange(3000)}"
     texts = [None, "", " \t", "One", "one", "one two"]
