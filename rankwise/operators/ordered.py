@@ -67,7 +67,7 @@ def _as_col(c: str | Column) -> Column:
 
 
 def _floordiv(a: Column, b: Column) -> Column:
-    return F.floor(a / b).cast("int")
+    return F.floor(a / b).cast("long")
 
 
 def ntile_of(position: Column, size: Column, tiles: int) -> Column:

@@ -26,6 +26,7 @@ from rankwise.operators.groups import attach_group_stats
 from rankwise.operators.metrics import count_where, metrics_table
 from rankwise.operators.ordered import asc, desc, ordered_columns
 from rankwise.operators.topk import top_k_with_ties
+from rankwise.operators.value_ranks import ROWS, with_value_rank
 from rankwise.sources.tables import (employee_keys, load_employees, read_raw,
                                      type_sale_records)
 
@@ -52,13 +53,24 @@ def join_sellers(sales: DataFrame, employees: DataFrame, extra: list[str] = ())
     """Sales with the seller's name and department; unknown or NULL sellers drop out.
 
     No broadcast hint: the staff table grows with the data, so the join strategy is left
-    to adaptive execution, which broadcasts it only when its measured size is small and
-    otherwise splits a hot seller's partition (skew join).
+    to adaptive execution, which broadcasts it only when its measured size is small. Reports
+    per seller aggregate before they join (see ``_seller_totals``).
     """
     staff = employees.select("employee_id", "employee_name", "department", *extra)
     return sales.join(staff, "employee_id", "inner")
 
 
+def _seller_totals(raw_sale_records: DataFrame) -> DataFrame:
+    """Sales, known amounts and their exact sum per seller id, before any join.
+
+    A seller with a large share of all sales is combined map-side here, and the join to the
+    staff table that follows sees one row of each seller.
+    """
+    return current_sales(raw_sale_records).groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("__sales"), F.count("amount").alias("__known"),
+        F.sum(as_money("amount")).alias("__total"))
+
+
 def joined_sales_of(employees: DataFrame, raw_sale_records: DataFrame, extra: list[str] = ()) -> DataFrame:
     joined = join_sellers(current_sales_of(raw_sale_records), employees, list(extra))
     return joined.select(*JOINED_COLUMNS, *extra)
@@ -118,10 +130,10 @@ def sales_before_hire_of(employees: DataFrame, raw_sale_records: DataFrame) -> D
 
 def days_to_first_sale_of(employees: DataFrame, raw_sale_records: DataFrame) -> DataFrame:
     """Days from hire to first dated sale for each employee with a valid hire date."""
-    joined = joined_sales_of(employees, raw_sale_records, ["hire_date"])
-    valid = joined.where(F.col("sale_date").isNotNull() & F.col("hire_date").isNotNull())
-    first = valid.groupBy("employee_id", "hire_date").agg(F.min("sale_date").alias("first_sale_date"))
-    return first.select("employee_id", "hire_date", "first_sale_date",
+    first = (current_sales_of(raw_sale_records).where(F.col("sale_date").isNotNull())
+             .groupBy("employee_id").agg(F.min("sale_date").alias("first_sale_date")))
+    hired = employees.where(F.col("hire_date").isNotNull())
+    return join_sellers(first, hired, ["hire_date"]).select("employee_id", "hire_date", "first_sale_date",
                         F.datediff("first_sale_date", "hire_date").alias("days_to_first_sale"))
 
 
@@ -263,10 +275,9 @@ def sales_performance_from(joined: DataFrame) -> DataFrame:
     joined = joined.select("sale_id", "employee_id", "employee_name", "region",
                            "product_category", "amount")
     money = as_money("amount")
-    by_amount = [desc("amount", nulls_last=True)]
-    regional = ordered_columns(joined, ["region"], by_amount, BY_SALE, rank="regional_rank",
-                               group_sum={"__rsum": money}, group_count={"__rcnt": "amount"})
-    both = ordered_columns(regional, ["product_category"], by_amount, BY_SALE, rank="category_rank")
+    regional = with_value_rank(joined, ["region"], "amount", "regional_rank", {
+        "__rsum": F.sum(money * F.col(ROWS)), "__rcnt": F.sum(F.when(F.col("amount").isNotNull(), F.col(ROWS)))})
+    both = with_value_rank(regional, ["product_category"], "amount", "category_rank")
     with_emp = attach_group_stats(both, ["employee_id", "region"], {
         "__esum": F.sum(money), "__en": F.count("amount")})
     regional_avg = F.try_divide(_dec_to_double("__rsum"), F.col("__rcnt"))
@@ -297,9 +308,7 @@ def top_sales_by_category_of(raw_sale_records: DataFrame, k: int = 5) -> DataFra
 
 def seller_rank_in_department_of(employees: DataFrame, raw_sale_records: DataFrame) -> DataFrame:
     """Rank of each seller's total in the department and share of the department total."""
-    joined = joined_sales_of(employees, raw_sale_records)
-    totals = joined.groupBy("employee_id", "department").agg(
-        F.sum(as_money("amount")).alias("__total"))
+    totals = join_sellers(_seller_totals(raw_sale_records), employees)
     totals = totals.withColumn("total_amount", _dec_to_double("__total"))
     ranked = ordered_columns(totals, ["department"], [desc("total_amount", nulls_last=True)],
                              [asc("employee_id")], rank="department_rank",
@@ -315,8 +324,7 @@ def seller_vs_department_peers_of(employees: DataFrame, raw_sale_records: DataFr
     department gives the rank, and the department mean, best total and seller count ride
     along as group statistics of the same pass.
     """
-    joined = joined_sales_of(employees, raw_sale_records)
-    totals = joined.groupBy("employee_id", "department").agg(F.sum(as_money("amount")).alias("__total"))
+    totals = join_sellers(_seller_totals(raw_sale_records), employees)
     totals = totals.withColumn("total_amount", _dec_to_double("__total"))
     ranked = ordered_columns(totals, ["department"], [desc("total_amount", nulls_last=True)],
                              [asc("employee_id")], rank="department_rank", group_rows="seller_count",
@@ -355,22 +363,41 @@ def seller_sales_summary_of(raw_sale_records: DataFrame) -> DataFrame:
 
 def department_sales_summary_of(employees: DataFrame, raw_sale_records: DataFrame) -> DataFrame:
     """Distinct sellers, sales, total and mean amount per department of joined sales."""
-    joined = joined_sales_of(employees, raw_sale_records)
+    joined = join_sellers(_seller_totals(raw_sale_records), employees)
+    total = F.sum("__total").cast("double")
     return joined.groupBy("department").agg(
-        F.count_distinct("employee_id").alias("seller_count"),
-        F.count(F.lit(1)).alias("sale_count"),
-        money_sum("amount").alias("total_amount"),
-        money_mean("amount").alias("average_amount"))
+        F.count(F.lit(1)).alias("seller_count"),
+        F.sum("__sales").alias("sale_count"),
+        total.alias("total_amount"),
+        F.try_divide(total, F.sum("__known")).alias("average_amount"))
 
 
 def sales_to_salary_ratio_of(employees: DataFrame, raw_sale_records: DataFrame) -> DataFrame:
     """Total current sales of each joined seller per unit of pay."""
-    joined = join_sellers(current_sales(raw_sale_records), employees, ["salary"])
-    totals = joined.groupBy("employee_id", "salary").agg(money_sum("amount").alias("total_amount"))
-    return totals.select("employee_id", "salary", "total_amount",
+    totals = join_sellers(_seller_totals(raw_sale_records), employees, ["salary"])
+    return totals.withColumn("total_amount", _dec_to_double("__total")).select("employee_id", "salary", "total_amount",
                          ratio("total_amount", "salary").alias("sales_per_salary"))
 
 
+# Product categories with a column of their own in the pivot.
+PIVOT_CATEGORIES = ("Appliances", "Garden", "Stationery", "Lighting", "Software", "Apparel", "Kitchenware")
+
+
+def region_category_pivot_of(raw_sale_records: DataFrame, categories: tuple[str, ...] = PIVOT_CATEGORIES) -> DataFrame:
+    """Sales per region with a column per category, the rest in ``other_categories``.
+
+    One more row, marked ``is_total``, holds the totals of all regions. Sales are summed once
+    per region and category; the pivot works on those sums.
+    """
+    sums = current_sales(raw_sale_records).groupBy("region", "product_category").agg(F.sum(as_money("amount")).alias("__sum"))
+    known = F.coalesce(F.col("product_category").isin(*categories), F.lit(False))
+    columns = {c: F.col("product_category") == c for c in categories} | {"other_categories": ~known, "total_amount": F.lit(True)}
+    return sums.rollup("region").agg(
+        (F.grouping("region") == 1).alias("is_total"),
+        *[F.sum(F.when(of, F.col("__sum"))).cast("double").alias(name) for name, of in columns.items()],
+    ).select("is_total", "region", *columns)
+
+
 def region_category_rollup_of(raw_sale_records: DataFrame) -> DataFrame:
     """Totals per (region, category), per region and overall, labelled by level."""
     sales = current_sales(raw_sale_records)
@@ -692,3 +719,7 @@ def region_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_records_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sale_records_quality_report_of(_emp(spark, data_dir), _raw(spark, data_dir))
+
+
+def region_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return region_category_pivot_of(read_raw(spark, data_dir, "sale_records"))

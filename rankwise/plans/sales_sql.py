@@ -327,3 +327,21 @@ STREAMING_SALES_TREND_SQL = f"""
 WITH {SALES_TREND_ROWS}
 SELECT sale_id, employee_id, sale_date, amount, previous_sale, sales_trend, growth_percentage
 FROM trend_t"""
+
+REGION_CATEGORY_PIVOT_SQL = """
+WITH latest AS (
+    SELECT region, product_category AS c, CAST(amount AS DECIMAL(38, 2)) AS a FROM sale_records
+    QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY received_at DESC) = 1)
+SELECT grouping(region) = 1 AS is_total, region,
+       sum(a) FILTER (c = 'Appliances')::DOUBLE AS Appliances,
+       sum(a) FILTER (c = 'Garden')::DOUBLE AS Garden,
+       sum(a) FILTER (c = 'Stationery')::DOUBLE AS Stationery,
+       sum(a) FILTER (c = 'Lighting')::DOUBLE AS Lighting,
+       sum(a) FILTER (c = 'Software')::DOUBLE AS Software,
+       sum(a) FILTER (c = 'Apparel')::DOUBLE AS Apparel,
+       sum(a) FILTER (c = 'Kitchenware')::DOUBLE AS Kitchenware,
+       sum(a) FILTER (c IS NULL OR c NOT IN ('Appliances', 'Garden', 'Stationery', 'Lighting',
+                                             'Software', 'Apparel', 'Kitchenware'))::DOUBLE AS other_categories,
+       sum(a)::DOUBLE AS total_amount
+FROM latest GROUP BY ROLLUP (region)
+"""

@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankwise.functions.labels import bonus_amount, bonus_tier
+from rankwise.functions.labels import (BONUS_TIERS, DEFAULT_BONUS_TIER, bonus_amount,
+                                       bonus_tier)
 from rankwise.functions.numeric import percent, ratio
 from rankwise.operators.groups import attach_group_stats
 from rankwise.operators.metrics import count_where, metrics_table
 from rankwise.operators.ordered import asc, desc, ordered_columns
+from rankwise.operators.value_ranks import with_value_rank
 from rankwise.functions.dates import is_bad_date
 from rankwise.sources.tables import load_employees, read_raw
 
@@ -166,13 +168,52 @@ def salary_peer_comparison_of(employees: DataFrame) -> DataFrame:
         ratio("salary", "dept_avg_salary").alias("salary_ratio"))
 
 
-def bonus_tiers_of(employees: DataFrame) -> DataFrame:
-    """Bonus tier and amount from the pay rank in the department (ties share a tier)."""
-    out = ordered_columns(employees.select(*ROSTER_COLUMNS), ["department"], BY_PAY, BY_ID,
-                          rank="dept_rank")
+def bonus_tiers_of(employees: DataFrame, tiers=BONUS_TIERS, default=DEFAULT_BONUS_TIER) -> DataFrame:
+    """Bonus tier and amount from the pay rank in the department (ties share a tier).
+
+    ``tiers`` lists (rank, label, share of pay); other ranks get the ``default`` (label, share).
+    """
+    out = with_value_rank(employees.select(*ROSTER_COLUMNS), ["department"], "salary", "dept_rank")
     return out.select(*ROSTER_COLUMNS, "dept_rank",
-                      bonus_tier("dept_rank").alias("bonus_tier"),
-                      bonus_amount("dept_rank", "salary").alias("bonus_amount"))
+                      bonus_tier("dept_rank", tiers, default).alias("bonus_tier"),
+                      bonus_amount("dept_rank", "salary", tiers, default).alias("bonus_amount"))
+
+
+# Bonus plans to compare: rates by rank, and the rate of all other ranks.
+BONUS_PLANS = {"ranked": ({1: 0.20, 2: 0.15, 3: 0.10}, 0.05), "flat": ({}, 0.10)}
+
+
+def bonus_plan_comparison_of(employees: DataFrame, plans=None) -> DataFrame:
+    """What each bonus plan would cost every department, in total and as a share of pay.
+
+    Salaries are ranked and counted once; every plan reads the same small table of ranks.
+    """
+    ranked = with_value_rank(employees.select("department", "salary"), ["department"], "salary", "dept_rank")
+    ranks = ranked.groupBy("department", "dept_rank", "salary").agg(F.count(F.lit(1)).alias("n"))
+    rates = []
+    for name, (by_rank, other) in (plans or BONUS_PLANS).items():
+        rate = F.lit(other)
+        for rank, share in by_rank.items():
+            rate = F.when(F.col("dept_rank") == rank, F.lit(share)).otherwise(rate)
+        rates.append(F.struct(F.lit(name).alias("plan"), rate.alias("rate")))
+    bonus = (F.col("salary") * F.col("rate")).cast(BONUS_SUM_TYPE) * F.col("n")
+    return ranks.select("*", F.inline(F.array(*rates))).groupBy("plan", "department").agg(
+        F.sum("n").alias("employee_count"), F.sum(bonus).cast("double").alias("bonus_total"),
+        F.sum(F.col("salary").cast("long") * F.col("n")).alias("__pay")).select(
+        "plan", "department", "employee_count", "bonus_total", percent("bonus_total", "__pay").alias("percent_of_pay"))
+
+
+def department_pay_bands_of(employees: DataFrame, width: int = 10000) -> DataFrame:
+    """Headcount per department and pay band of ``width``, with shares of department and company.
+
+    A salary on a boundary opens the higher band; unknown salaries form a band of their own.
+    """
+    band = (F.floor(F.col("salary") / F.lit(width)) * F.lit(width)).cast("long")
+    bands = employees.groupBy("department", band.alias("band_start")).agg(F.count(F.lit(1)).alias("employee_count"))
+    staff = F.sum("employee_count")  # over bands, of which there are few
+    return bands.select("department", "band_start", "employee_count",
+                        percent("employee_count", staff.over(Window.partitionBy("department"))).alias("percent_of_department"),
+                        percent("employee_count", staff.over(Window.partitionBy())).alias("percent_of_company"))
 
 
 # Bonus amounts summed at a fixed scale so the total does not depend on summation order.
@@ -334,3 +375,11 @@ def company_salary_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employees_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return employees_quality_report_of(read_raw(spark, data_dir, "employees"))
+
+
+def bonus_plan_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bonus_plan_comparison_of(load_employees(spark, data_dir))
+
+
+def department_pay_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return department_pay_bands_of(load_employees(spark, data_dir))

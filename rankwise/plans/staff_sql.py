@@ -152,3 +152,26 @@ ORDER BY department ASC NULLS FIRST, salary DESC NULLS LAST, employee_id"""
 
 SALARY_QUARTILES_SORTED_SQL = SALARY_QUARTILES_SQL + """
 ORDER BY department ASC NULLS FIRST, salary_quartile, salary DESC NULLS LAST, employee_id"""
+
+DEPARTMENT_PAY_BANDS_SQL = """
+WITH bands AS (
+    SELECT department, CAST(floor(salary / 10000.0) * 10000 AS BIGINT) AS band_start, count(*) AS employee_count
+    FROM employees GROUP BY ALL)
+SELECT department, band_start, employee_count,
+       employee_count * 100.0::DOUBLE / sum(employee_count) OVER (PARTITION BY department) AS percent_of_department,
+       employee_count * 100.0::DOUBLE / sum(employee_count) OVER () AS percent_of_company
+FROM bands
+"""
+
+BONUS_PLAN_COMPARISON_SQL = """
+WITH ranked AS (
+    SELECT department, salary, rank() OVER (PARTITION BY department ORDER BY salary DESC NULLS LAST) AS r FROM employees),
+costs AS (
+    SELECT 'ranked' AS plan, department, salary,
+           CASE r WHEN 1 THEN 20 WHEN 2 THEN 15 WHEN 3 THEN 10 ELSE 5 END AS rate FROM ranked
+    UNION ALL SELECT 'flat', department, salary, 10 FROM ranked)
+SELECT plan, department, count(*) AS employee_count,
+       sum(salary::BIGINT * rate) / 100.0::DOUBLE AS bonus_total,
+       sum(salary::BIGINT * rate)::DOUBLE / nullif(sum(salary::BIGINT), 0) AS percent_of_pay
+FROM costs GROUP BY plan, department
+"""

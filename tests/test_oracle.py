@@ -26,6 +26,9 @@ def _incremental(spark, d):
 
 
 CASES = {
+    "department_pay_bands": (staff.department_pay_bands, staff_sql.DEPARTMENT_PAY_BANDS_SQL),
+    "bonus_plan_comparison": (staff.bonus_plan_comparison, staff_sql.BONUS_PLAN_COMPARISON_SQL),
+    "region_category_pivot": (sales.region_category_pivot, sales_sql.REGION_CATEGORY_PIVOT_SQL),
     "load_employees": (staff.load_employees_job, staff_sql.LOAD_EMPLOYEES_SQL),
     "department_roster": (staff.department_roster, staff_sql.DEPARTMENT_ROSTER_SQL),
     "compensation_summary": (staff.compensation_summary, staff_sql.COMPENSATION_SUMMARY_SQL),

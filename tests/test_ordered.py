@@ -93,3 +93,9 @@ def test_ntile_rule(spark):
             bounds.append(acc)
         expected = next(k + 1 for k, b in enumerate(bounds) if r.i <= b)
         assert r.t == expected
+
+
+def test_ntile_of_groups_beyond_the_integer_range(spark):
+    from rankwise.operators.ordered import ntile_of
+    big = spark.createDataFrame([(1, 4 * 10**9), (3 * 10**9, 4 * 10**9), (4 * 10**9, 4 * 10**9)], "p long, n long")
+    assert [r[0] for r in big.select(ntile_of(F.col("p"), F.col("n"), 4)).collect()] == [1, 3, 4]
