@@ -8,7 +8,6 @@ published tables: the cluster names it in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,17 +52,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the session's ``spark.checkpoint.dir``.
 
-    A session running in local mode with no folder named gets a fresh temporary one (a
-    single machine has no shared storage to name); on a cluster, a missing folder is an
-    error, as a machine-local folder would not survive the loss of an executor.
+    A session that names no such folder uses one in its warehouse, which all executors of
+    a cluster share as well.
     """
     sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return
-    if not spark.conf.get("spark.checkpoint.dir", None) and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rankwise-checkpoints-"))
-        return
-    sc.setCheckpointDir(checkpoint_root(spark))
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
 
 
 def work_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
