@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from rankwise.functions.dates import is_bad_date
 from rankwise.operators.metrics import count_where, metrics_table
 from rankwise.operators.ordered import asc, ordered_columns
-from rankwise.sources.tables import load_employee_changes, load_employees, read_raw
+from rankwise.session import ensure_checkpoint_dir, job_dir
+from rankwise.sources.tables import (load_employee_changes, load_employees, read_if_exists,
+                                     read_raw)
 
 RECORD = ["employee_name", "department", "salary", "hire_date"]
 MASTER_COLUMNS = ["employee_id", *RECORD, "last_change_id"]
@@ -131,8 +133,10 @@ def load_employee_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_employee_changes(spark, data_dir)
 
 
-def employee_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return employee_master_upsert_of(*_inputs(spark, data_dir))
+def employee_master_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the change feed into the staff master stored under ``folder`` and return it."""
+    folder = folder or job_dir(spark, "staff_master", data_dir)
+    return visible_master(merge_into_master(*_inputs(spark, data_dir), folder))
 
 
 def employee_salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +165,26 @@ def apply_changes_to_master(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return latest_state(events)
 
 
+def merge_into_master(employees: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
+    """Merge ``changes`` into the table ``folder``/master and return the stored table.
+
+    The merged rows are checkpointed and then replace two copies, one after the other, so a
+    stop at any point leaves one of them whole. Both are read at the start:
+    merging a winning change twice changes nothing. Ids without changes follow the export.
+    """
+    spark = employees.sparkSession
+    known = master_from_export(employees)
+    for name in ("master", "master_copy"):
+        stored = read_if_exists(spark, f"{folder}/{name}")
+        if stored is not None:
+            known = known.unionByName(stored.where(F.col("op") != "base"))
+    ensure_checkpoint_dir(spark)
+    merged = apply_changes_to_master(known, changes).checkpoint()
+    for name in ("master_copy", "master"):
+        merged.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/master")
+
+
 def master_from_export(employees: DataFrame) -> DataFrame:
     """The stored master before any change: every export row, no winning change."""
     return employees.select("employee_id", *RECORD, F.lit("base").alias("op"),

@@ -245,17 +245,19 @@ def seller_first_last_sale_of(raw_sale_records: DataFrame) -> DataFrame:
 def seller_days_between_sales_of(raw_sale_records: DataFrame) -> DataFrame:
     """Mean and largest gap in days between a seller's consecutive dated sales.
 
-    Gaps telescope, so the mean gap is (last date - first date) / (sales - 1); only the
-    largest gap needs the ordered pass.
+    Gaps telescope, so the mean gap is (last date - first date) / (sales - 1). The largest gap
+    needs only the distinct days of a seller, which the calendar bounds however many sales
+    there are; sales of one day are 0 days apart.
     """
     sales = current_sales_of(raw_sale_records).where(
         F.col("employee_id").isNotNull() & F.col("sale_date").isNotNull())
-    out = ordered_columns(sales.select("sale_id", "employee_id", "sale_date"), ["employee_id"],
-                          BY_DAY, BY_SALE, lag={"__prev": ("sale_date", 1)})
-    agg = out.groupBy("employee_id").agg(
-        F.count(F.lit(1)).alias("sale_count"),
+    days = sales.groupBy("employee_id", "sale_date").agg(F.count(F.lit(1)).alias("__sales"))
+    previous = F.lag("sale_date").over(Window.partitionBy("employee_id").orderBy("sale_date"))
+    agg = days.withColumn("__prev", previous).groupBy("employee_id").agg(
+        F.sum("__sales").alias("sale_count"),
         F.min("sale_date").alias("__first"), F.max("sale_date").alias("__last"),
-        F.max(F.datediff("sale_date", "__prev")).alias("max_gap_days"))
+        F.coalesce(F.max(F.datediff("sale_date", "__prev")),
+                   F.when(F.sum("__sales") > 1, F.lit(0))).alias("max_gap_days"))
     return agg.select(
         "employee_id", "sale_count",
         F.try_divide(F.datediff("__last", "__first").cast("double"),

@@ -8,6 +8,7 @@ published tables: the cluster names it in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -71,5 +72,15 @@ def work_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/rankwise/{name}/{run_id or uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder where the job ``name`` keeps its progress and tables for one input folder.
+
+    It is the same on every call, so a stopped job resumes and a finished one only takes
+    what has arrived since. Input files count as read once: pass a fresh folder to the job
+    after replacing a file in place.
+    """
+    return work_dir(spark, name, hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

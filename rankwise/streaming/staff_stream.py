@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.plans.changes import RECORD, latest_state, master_from_export, visible_master
-from rankwise.session import work_dir
+from rankwise.session import job_dir
 from rankwise.sources.tables import (EMPLOYEE_CHANGES_SCHEMA, load_employees, read_if_exists,
                                      table_glob, type_employee_changes)
 from rankwise.streaming.common import read_stream, run_available, write_batch_partition
@@ -47,7 +47,7 @@ def apply_change_stream(stream: DataFrame, folder: str, checkpoint: str):
 def streaming_employee_master(spark: SparkSession, data_dir: str, folder: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Staff master after streaming every change of the feed into it."""
-    folder = folder or work_dir(spark, "employee_master")
+    folder = folder or job_dir(spark, "employee_master", data_dir)
     stream = read_stream(spark, table_glob(data_dir, "employee_changes"), EMPLOYEE_CHANGES_SCHEMA,
                          max_files_per_trigger)
     apply_change_stream(stream, folder, f"{folder}/checkpoint")
