@@ -65,6 +65,9 @@ def test_quality_keeps_clean_text(spark):
     got = {r.doc_id: r.accepted for r in quality.judged(docs, trusted).collect()}
     assert np.mean([got[i] for i in range(600)]) > 0.98 and not any(got[700 + i] for i in range(50))
     assert all(got[1000 + i] for i in range(6))
+    kept = quality.judged(docs, trusted, keep=docs.columns).select("accepted", "row.*").collect()
+    assert sorted(r[1:3] for r in kept if r.text) == sorted((r.doc_id, r.text) for r in docs.collect() if r.text)
+    assert {r.doc_id: r.accepted for r in kept} == got and {r.threshold for r in kept} == {1}
     assert quality.judged(docs.limit(0), trusted).count() == 0
     assert all(r.accepted for r in quality.judged(docs, trusted.limit(0)).collect())
 
