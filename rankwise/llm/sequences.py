@@ -112,6 +112,8 @@ def place_all(count: int, key: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slots = permuted(batch.column("number").to_numpy(), count, key)
+            small = [pa.compress(t, "zstd", asbytes=True) for t in batch.column("tokens").to_pylist()]  # for the shuffle
+            batch = batch.set_column(batch.schema.get_field_index("tokens"), "tokens", pa.array(small, pa.binary()))
             yield batch.append_column("slot", pa.array(slots))
     return run
 
@@ -120,7 +122,7 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
 
 
-def write_shard(folder: str, per_shard: int):
+def write_shard(folder: str, per_shard: int, stride: int):
     """Write one shard under a name of its own, then give it the final one: a task that runs
     twice leaves the same whole file."""
     def run(shard: pd.DataFrame) -> pd.DataFrame:
@@ -130,9 +132,8 @@ def write_shard(folder: str, per_shard: int):
         name, own = f"{path}/shard-{number:06d}.bin", f"{path}/.{uuid.uuid4().hex}"
         with store.open_output_stream(own) as file:
             for tokens in shard["tokens"]:
-                file.write(tokens)
+                file.write(pa.decompress(tokens, stride, "zstd"))
         store.move(own, name)
-        stride = len(shard["tokens"].iloc[0])
         return pd.DataFrame({
             "slot": shard["slot"], "shard": f"shard-{number:06d}.bin", "byte_offset": (shard["slot"] % per_shard) * stride,
             "number": shard["number"], "n_tokens": shard["n_tokens"], "docs": shard["docs"]})
@@ -172,7 +173,7 @@ def write_sequences(docs: DataFrame, vocabulary: str, folder: str | None = None,
     numbered = packed.join(starts, "part").select((F.col("start") + F.col("place")).alias("number"), "n_tokens", "docs", "tokens")
     placed = numbered.mapInArrow(place_all(count, key), f"number long, n_tokens int, docs array<{name}>, tokens binary, slot long")
     written = placed.groupBy(F.floor(F.col("slot") / per_shard).alias("range")).applyInPandas(
-        write_shard(folder, per_shard), f"slot long, shard string, byte_offset long, number long, n_tokens int, docs array<{name}>")
+        write_shard(folder, per_shard, length * kind.itemsize), f"slot long, shard string, byte_offset long, number long, n_tokens int, docs array<{name}>")
     return written.withColumn("folder", F.lit(folder))
 
 
