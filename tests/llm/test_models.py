@@ -1,6 +1,7 @@
 """Language, toxicity and quality on texts invented here: held-out accuracy and odd rows."""
 
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -72,7 +73,48 @@ def test_quality_keeps_clean_text(spark):
     assert all(r.accepted for r in quality.judged(docs, trusted.limit(0)).collect())
 
 
-def test_probabilities_sum_to_one():
-    counts = np.random.default_rng(1).poisson(0.01, quality.SYMBOLS**quality.ORDER)
-    sums = np.exp(quality.log_probabilities(counts)).reshape(-1, quality.SYMBOLS).sum(axis=1)
-    assert abs(sums - 1).max() < 1e-4
+def test_quality_sees_word_order_and_repetition(spark):
+    """The junk is made up for the test from words of the clean texts."""
+    rng = random.Random(4)
+    clean = [["the", "old", "cat", rng.choice(["sat", "lay"]), "on", rng.choice(["my", "our"]), "red", rng.choice(["mat", "bed"])] for _ in range(4000)]
+    texts = [" ".join(w for part in clean[i : i + 8] for w in part) for i in range(0, 4000, 8)]
+    shuffled = [" ".join(rng.sample(t.split(), 64)) for t in texts[:30]]
+    repeated = [" ".join([w] * 90) for w in ("the", "cat", "red", "my", "bed")]
+    docs = spark.createDataFrame(list(enumerate(texts + shuffled + repeated)), "doc_id long, text string").selectExpr("*", "'xx' as lang")
+    got = {r.doc_id: r.accepted for r in quality.judged(docs, docs.where("doc_id < 400")).collect()}
+    assert np.mean([got[i] for i in range(500)]) > 0.95
+    assert not any(got[i] for i in range(500, 535))
+
+
+def test_weights_add_up_to_probabilities(spark):
+    """The sum of a text's weights is its log probability, and the words after any context sum to one."""
+    rng = random.Random(5)
+    texts = [[rng.choice("aaabbcde") for _ in range(rng.randrange(1, 9))] for _ in range(40)]
+    seen = Counter(tuple(p[i : i + k]) for t in texts for p in [["<", *t, ">"]] for k in (1, 2, 3) for i in range(len(p) - k + 1))
+    del seen[("<",)]
+    before = Counter(g[1:] for g in seen if len(g) > 1)
+    n = {g: before.get(g, times) if len(g) < 3 else times for g, times in seen.items()}
+
+    def off(g):
+        f = [max(1, sum(len(o) == len(g) and n[o] == k for o in n)) for k in (1, 2, 3, 4)]
+        k = min(n[g], 3)
+        return np.clip(k - (k + 1) * f[0] / (f[0] + 2 * f[1]) * f[k] / f[k - 1], 0.1, k - 0.1)
+
+    def chance(g):
+        if not g:
+            return 1 / (1 + sum(len(o) == 1 for o in n))
+        after = [o for o in n if len(o) == len(g) and o[:-1] == g[:-1]]
+        if not after:
+            return chance(g[1:])
+        return ((n[g] - off(g) if g in n else 0) + sum(map(off, after)) * chance(g[1:])) / sum(n[o] for o in after)
+
+    for context in [(), ("a",), ("b", "a"), ("<", "c"), ("e", "e")]:
+        assert abs(sum(chance((*context, w)) for w in "abcde>?") - 1) < 1e-9
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "key long, text string")
+    weights = {r.gram: r.weight for r in quality.model(table).collect()}
+    for words in ["a", "b a d", "e e e ? a c", "? ?"]:
+        data = np.frombuffer(words.encode(), np.uint8)
+        grams = [g for _, gram, _, _ in quality.sequences(data, np.array([0, len(data)])) for g in gram]
+        padded = ["<", *words.split(), ">"]
+        expected = sum(np.log(chance(tuple(padded[max(0, i - 2) : i + 1]))) for i in range(1, len(padded)))
+        assert abs(sum(weights.get(g, 0) for g in grams) + (len(padded) - 1) * weights[0] - expected) < 1e-6
