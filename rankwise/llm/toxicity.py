@@ -11,6 +11,7 @@ weight for each subsequence, and scoring a text needs neither landmarks nor vect
 
 from __future__ import annotations
 
+import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -31,9 +32,13 @@ SYMBOL[128:] = 27 + np.arange(128) % 5
 DECAY, REACH = 0.7, 6
 GAPS = [(a, b) for b in range(2, REACH) for a in range(1, b)]
 LANDMARKS = 240
+#: A telling word is at least so many times as frequent in toxic texts as in clean ones.
+TELLING_RATE = 8
 #: Most labelled texts of each class that training reads, drawn by a hash of the id.
 SAMPLE_PER_CLASS = 2500
 PREDICT_FROM = 0.3
+#: Marks that may stand around a word.
+MARKS = string.punctuation.encode()
 
 
 def word_sums(table: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -77,10 +82,16 @@ def kernel(words: list[bytes], others: list[bytes]) -> tuple[np.ndarray, np.ndar
     return table, np.vstack([word_sums(table, *joined(words[i : i + 2000])) for i in range(0, len(words), 2000)])
 
 
-def telling_words(toxic: list[set[bytes]], clean: Counter, times: int = 3) -> list[bytes]:
-    """Words that clean texts lack and that together cover each toxic text up to `times` times."""
-    seen = Counter(w for words in toxic for w in words if not clean[w] and len(w) > 3)
-    held = {w: [i for i, words in enumerate(toxic) if w in words] for w, n in seen.most_common(2000) if n > 2}
+def telling_words(toxic: list[set[bytes]], clean: Counter, n_clean: int, times: int = 3) -> list[bytes]:
+    """Words far more frequent in toxic texts that together cover each of them up to `times` times.
+
+    `clean` counts the `n_clean` clean texts that hold a word. A few of them may quote an insult or
+    have a wrong label. Half a text is added to a word that clean texts hold, so that chance tells less.
+    """
+    seen = Counter(w for words in toxic for w in words if len(w) > 3)
+    most = {w: TELLING_RATE * (n + 0.5) * len(toxic) / n_clean for w, n in clean.items()}
+    telling = Counter({w: n for w, n in seen.items() if n > 2 and n >= most.get(w, 0)})
+    held = {w: [i for i, words in enumerate(toxic) if w in words] for w, _ in telling.most_common(2000)}
     need, chosen = np.full(len(toxic), times), []
     while held:
         gain = {w: int((need[docs] > 0).sum()) for w, docs in held.items()}
@@ -131,8 +142,10 @@ def train(texts: list[str], toxic: list[int], seed: int = 1) -> Model:
     rng = np.random.default_rng(seed)
     words = [{w for w in t.lower().encode().split() if len(w) <= 40} for t in texts]
     clean = Counter(w for found, label in zip(words, toxic) if not label for w in found)
-    insults = telling_words([found for found, label in zip(words, toxic) if label], clean)
-    others = sorted(clean)
+    insults = telling_words([found for found, label in zip(words, toxic) if label], clean, max(1, len(toxic) - sum(toxic)))
+    # an insult that a clean text quotes, perhaps with marks around it, is no example of a harmless word
+    known = {w.strip(MARKS) for w in insults}
+    others = sorted(w for w in clean if w.strip(MARKS) not in known)
     if not insults or not others:
         return Model(np.zeros(1 << 15, np.float32), -1.0, 1.0, -2.0)
     draw = lambda n: [others[i] for i in rng.choice(len(others), min(n, len(others)), replace=False)]

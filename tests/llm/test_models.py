@@ -51,6 +51,25 @@ def test_toxicity_of_held_out_texts(spark):
     assert {r.predicted for r in toxicity.toxicity(docs, table.limit(0)).collect()} == {0}
 
 
+def test_insults_quoted_in_clean_texts_stay_insults():
+    """The insults are made up for the test; a few texts labelled clean quote them."""
+    rng, insults = random.Random(6), ["grumwort", "flupnase", "zwackel"]
+    texts, labels = [], []
+    for i in range(800):
+        words, toxic = text(rng, "xx", 40).split(), int(i % 4 == 0)
+        if toxic:
+            words.insert(rng.randrange(40), rng.choice(insults))
+        elif i < 12:
+            words += [insults[i % 3], f'"{insults[i % 3]}"']
+        texts.append(" ".join(words))
+        labels.append(toxic)
+    model = toxicity.train(texts, labels)
+    new = [text(rng, "xx", 30) + end for end in [f" {w}" for w in insults] + [""] * 20]
+    data = "".join(new).encode()
+    chance = model.chance(model.margins(np.frombuffer(data, np.uint8), np.cumsum([0] + [len(t) for t in new])))
+    assert (chance[:3] >= toxicity.PREDICT_FROM).all() and (chance[3:] < toxicity.PREDICT_FROM).all()
+
+
 def test_subsequences_bridge_inserted_characters():
     _, near = toxicity.kernel([b"zwackel", b"zwa-ckel", b"bakilume"], [b"zwackel"])
     assert abs(near[0, 0] - 1) < 1e-4 and near[1, 0] > 0.4 > 0.05 > near[2, 0]
