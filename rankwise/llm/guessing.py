@@ -59,8 +59,8 @@ def walks(text: str) -> list[tuple[int, float]]:
     return found[::-1]
 
 
-def guess_bits(value: str, ranks: dict[str, int]) -> float:
-    """Bits to guess `value`; `ranks` numbers known words in lower case from 1, the most common one.
+def guess_bits(value: str, words: dict[str, float]) -> float:
+    """Bits to guess `value`; `words` has the bits for each known word in lower case.
 
     A repeat or a walk ends where it stops matching. The work grows in proportion to the length.
     """
@@ -77,10 +77,10 @@ def guess_bits(value: str, ranks: dict[str, int]) -> float:
     for i in range(size):
         pieces = [(i + 1, character_bits(value[i]))]
         for end in range(i + SHORTEST_WORD, min(size, i + LONGEST_WORD) + 1):
-            if rank := ranks.get(low[i:end]) or ranks.get(plain[i:end]):
+            if (bits := words.get(low[i:end], words.get(plain[i:end]))) is not None:
                 capitals = sum(map(str.isupper, value[i:end]))
-                changed = sum(a != b for a, b in zip(low[i:end], plain[i:end])) if low[i:end] not in ranks else 0
-                pieces.append((end, KIND_BITS + log2(rank + 1) + min(capitals, end - i - capitals + 1) + changed))
+                changed = sum(a != b for a, b in zip(low[i:end], plain[i:end])) if low[i:end] not in words else 0
+                pieces.append((end, KIND_BITS + bits + min(capitals, end - i - capitals + 1) + changed))
         if value[i].isdigit():
             pieces += [(found.end(), KIND_BITS + bits) for pattern, bits in DATES if (found := pattern.match(value, i))]
         pieces += [(i + run[i], KIND_BITS + log2(unit) + log2(run[i])) for unit, run in again.items() if run[i] >= max(2, unit)]

@@ -2,7 +2,7 @@
 
 Three plain patterns find assigned secrets, access keys and long hex strings. Other values that a text
 presents as a password or key are judged by the guesses they take (see `guessing`): placeholders,
-words and keyboard walks are cheap, real secrets are not. The known words are those most common in
+words and keyboard walks are cheap, real secrets are not. The known words are those common in the
 running text of the documents themselves.
 """
 
@@ -14,12 +14,14 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
+from math import log2
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.llm.guessing import guess_bits
+from rankwise.llm.guessing import SHORTEST_WORD, guess_bits
+from rankwise.llm.storage import settled, stored
 
 #: (kind, pattern, the group whose length counts, its least length)
 FORMS = (
@@ -33,8 +35,8 @@ CONTEXTS = (
                r"""["']?[ \t]{0,3}[:=][ \t]{0,3}["']?([^\s"'<>]{6,})"""),
     re.compile(r"""://[^\s/:@]+:([^\s/@]{6,})@"""),
 )
-#: Known words, and the bits from which a value counts as a secret.
-WORDS, LEAST_BITS = 50_000, 40.0
+#: How rare a known word may be, and the bits from which a value counts as a secret.
+RARE, LEAST_BITS = 500_000, 40.0
 #: Different words that a task counts before it passes them on; texts handled at once.
 COUNTED, TEXTS = 500_000, 256
 SPANS = "array<struct<kind string, start int, end int, bits double>>"
@@ -61,11 +63,12 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield out()
 
 
-def common_words(docs: DataFrame, text_col: str, most: int = WORDS) -> dict[str, int]:
-    """The `most` most common words of all texts, numbered from 1."""
+def common_words(docs: DataFrame, text_col: str) -> dict[str, float]:
+    """Words that make up at least one in `RARE` of all running words, so no more than `RARE`, with the bits to guess them."""
     counts = docs.select(F.col(text_col).alias("text")).mapInArrow(count_words, "word string, n long")
-    sums = counts.where(F.length("word") >= 3).groupBy("word").agg(F.sum("n").alias("n"))
-    return {r.word: i for i, r in enumerate(sums.orderBy(F.desc("n"), "word").limit(most).collect(), 1)}
+    sums = stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    total = sums.agg(F.sum("n")).first()[0] or 0
+    return {r.word: log2(total / r.n) for r in sums.where((F.length("word") >= SHORTEST_WORD) & (F.col("n") * RARE >= total)).collect()}
 
 
 def find_spans(text: str, bits) -> list[tuple[str, int, int, float | None]]:
@@ -87,9 +90,9 @@ def find_spans(text: str, bits) -> list[tuple[str, int, int, float | None]]:
     return [(kind, start, end, cost) for start, _, end, kind, cost in sorted(found, key=lambda x: x[:3])]
 
 
-def scan(ranks: dict[str, int]):
+def scan(words: dict[str, float]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = lru_cache(10_000)(lambda value: guess_bits(value, ranks))
+        bits = lru_cache(10_000)(lambda value: guess_bits(value, words))
         fields = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("bits", pa.float64())]))
         for batch, texts in texts_of(batches):
             spans = [[dict(zip(("kind", "start", "end", "bits"), s)) for s in find_spans(text or "", bits)] for text in texts]
@@ -97,21 +100,22 @@ def scan(ranks: dict[str, int]):
     return run
 
 
-def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS) -> DataFrame:
+@settled
+def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find the secrets of every whole text.
 
     Returns a row for each row of `docs`: the id column and spans, an array of kind, start, end (in
     code points, end exclusive) and bits, by start. Kinds: `assign` (a secret assigned to a name
     such as token), `access` (an access key id), `hex` (a long hex string), and `guess` (another value
     in the place of a password that takes 2**`LEAST_BITS` guesses or more). Bits are the guesses for
-    the value, null for `access` and `hex`. Matches of one kind do not overlap. The `words` most common
-    words of all texts count as known. Null and empty texts have no spans, ids may be null or
+    the value, null for `access` and `hex`. Matches of one kind do not overlap. Words that are common
+    in the texts count as known. Null and empty texts have no spans, ids may be null or
     repeated, other columns are left out, and an empty table gives an empty result.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    ranks = common_words(docs, text_col, words)
+    words = common_words(docs, text_col)
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(scan(ranks), f"id {kind}, spans {SPANS}").withColumnRenamed("id", id_col))
+            .mapInArrow(scan(words), f"id {kind}, spans {SPANS}").withColumnRenamed("id", id_col))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

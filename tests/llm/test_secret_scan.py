@@ -8,7 +8,7 @@ from rankwise.llm import guessing, secret_scan
 
 HEX = "9f86d081884c7d659a2feaa0c55ad015"
 KEY = "AKIA" + "Q7ZP" * 4
-RANKS = {w: i for i, w in enumerate("the password secret dragon summer correct horse battery staple required".split(), 1)}
+WORDS = {w: guessing.log2(i) for i, w in enumerate("the password secret dragon summer correct horse battery staple required".split(), 2)}
 # text: spans of known form, as kind, matched text
 KNOWN = {
     f'x token = "{HEX}" y': [("assign", f'token = "{HEX}'), ("hex", HEX)],
@@ -32,7 +32,7 @@ def test_known_forms(spark):
 
 
 def test_values_that_are_hard_to_guess():
-    found = lambda text: [text[a:b] for kind, a, b, _ in secret_scan.find_spans(text, lambda v: guessing.guess_bits(v, RANKS)) if kind == "guess"]
+    found = lambda text: [text[a:b] for kind, a, b, _ in secret_scan.find_spans(text, lambda v: guessing.guess_bits(v, WORDS)) if kind == "guess"]
     assert found("Passwort: xK9#mQ2$vL!w.") == ["xK9#mQ2$vL!w"]
     assert found("see https://joe:pX7!kk29$Zq@host/ and pwd = Qm83&hT0^x") == ["pX7!kk29$Zq", "Qm83&hT0^x"]
     for text in ("password: required", "password: correct-horse", "pwd: qwertyuiop", "pwd: ********", "pwd: 2024-01-31", "xK9#mQ2$vL!w"):
@@ -42,19 +42,19 @@ def test_values_that_are_hard_to_guess():
 
 def test_cheapest_cut_matches_all_cuts():
     """Against every way to cut short values, whose different letters leave no repeat or walk, into words and characters."""
-    words = {"qmf": 3, "mfz": 1, "fzoq": 900, "oqm": 70, "zoqmf": 5}
+    words = {"qmf": 2.0, "mfz": 0.0, "fzoq": 14.5, "oqm": 6.5, "zoqmf": 3.0}
     for value in map("".join, permutations("qmfzo")):
         costs = []
         for cuts in product([False, True], repeat=4):
             places = [0, *(i for i, cut in enumerate(cuts, 1) if cut), 5]
             pieces = [value[i:j] for i, j in zip(places, places[1:])]
             if all(len(p) == 1 or p in words for p in pieces):
-                costs.append(sum(guessing.LETTER_BITS if len(p) == 1 else guessing.KIND_BITS + guessing.log2(words[p] + 1) for p in pieces))
+                costs.append(sum(guessing.LETTER_BITS if len(p) == 1 else guessing.KIND_BITS + words[p] for p in pieces))
         assert abs(guessing.guess_bits(value, words) - min(costs)) < 1e-9
 
 
 def test_patterns_are_cheap_and_random_values_are_not():
-    bits = lambda value: guessing.guess_bits(value, RANKS)
+    bits = lambda value: guessing.guess_bits(value, WORDS)
     assert all(bits(v) < secret_scan.LEAST_BITS for v in ("P@ssw0rd", "qwertyuiop", "zaq12wsx", "a" * 5000, "abc123" * 50, "31-12-1999", "Summer2024!", "correcthorsebattery"))
     rng = random.Random(3)
     assert all(bits("".join(rng.choice("abcdefghijkmnpqrstuvwxyz23456789") for _ in range(16))) > 50 for _ in range(50))
