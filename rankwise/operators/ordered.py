@@ -15,6 +15,9 @@ the data. ``ordered_columns`` computes the same results with every task bounded:
    straddle a block edge, distinct-value offsets for dense ranks, running-sum offsets,
    whole-group aggregates, and values just across the block edge for lag/lead.
 
+5. A moving frame that reaches over a block edge is computed again from the few rows around
+   that edge; all other rows keep their local value.
+
 The locally windowed rows are checkpointed between steps 2 and 3, so the summary and the
 corrected output read the same blocks and the rows cross the network only twice (range
 shuffle, then the shuffle on (group, block)).
@@ -45,6 +48,8 @@ _LRANK = "__lrank"
 _LDENSE = "__ldense"
 _P = "__c_"  # prefix of carried columns
 
+AGGREGATES = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
+
 
 def asc(column: str, nulls_last: bool = False) -> OrderSpec:
     return (column, False, nulls_last)
@@ -103,6 +108,8 @@ def plain_ordered_columns(df: DataFrame, by: list[str], order: list[OrderSpec],
                           running_count: Mapping | None = None, group_sum: Mapping | None = None,
                           group_count: Mapping | None = None, group_min: Mapping | None = None,
                           group_max: Mapping | None = None, group_rows: str | None = None,
+                          moving: Mapping | None = None, group_first: Mapping | None = None,
+                          group_last: Mapping | None = None, running_last: Mapping | None = None,
                           blocks: int | None = None) -> DataFrame:
     """Same outputs as ``ordered_columns`` with one window per group."""
     lag, lead = dict(lag or {}), dict(lead or {})
@@ -140,6 +147,15 @@ def plain_ordered_columns(df: DataFrame, by: list[str], order: list[OrderSpec],
         cols[name] = F.min(_as_col(c)).over(part)
     for name, c in group_max.items():
         cols[name] = F.max(_as_col(c)).over(part)
+    for name, (c, kind, rows) in (moving or {}).items():
+        cols[name] = AGGREGATES[kind](_as_col(c)).over(w_full.rowsBetween(1 - rows, Window.currentRow))
+    w_whole = w_full.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    for name, c in (group_first or {}).items():
+        cols[name] = F.first(_as_col(c)).over(w_whole)
+    for name, c in (group_last or {}).items():
+        cols[name] = F.last(_as_col(c)).over(w_whole)
+    for name, c in (running_last or {}).items():
+        cols[name] = F.last(_as_col(c), ignorenulls=True).over(w_cum)
     if group_rows:
         cols[group_rows] = F.count(F.lit(1)).over(part)
     out = df.withColumns(cols)
@@ -158,6 +174,8 @@ def ordered_columns(df: DataFrame, by: list[str], order: list[OrderSpec],
                     running_count: Mapping | None = None, group_sum: Mapping | None = None,
                     group_count: Mapping | None = None, group_min: Mapping | None = None,
                     group_max: Mapping | None = None, group_rows: str | None = None,
+                    moving: Mapping | None = None, group_first: Mapping | None = None,
+                    group_last: Mapping | None = None, running_last: Mapping | None = None,
                     blocks: int | None = None) -> DataFrame:
     """Add ordered per-group columns to ``df`` without ever putting a group in one task.
 
@@ -176,6 +194,12 @@ def ordered_columns(df: DataFrame, by: list[str], order: list[OrderSpec],
     group_sum / group_count / group_min / group_max
                   {name: column or expr}: aggregate over the whole group on every row
     group_rows    name for the number of rows in the group
+    moving        {name: (column or expr, "sum" | "count" | "min" | "max", rows)}: aggregate over this
+                  row and those before it, ``rows`` in all, fewer at the start of the group. Meant
+                  for frames shorter than a block: up to ``rows`` rows are copied at each edge
+    group_first / group_last
+                  {name: column or expr}: value of the group's first / last row, NULL included
+    running_last  {name: column or expr}: latest non-null value up to this row
     blocks        number of range blocks (default ``spark.sql.shuffle.partitions``)
 
     The windowed blocks are checkpointed with every column of ``df``, and column pruning
@@ -185,6 +209,8 @@ def ordered_columns(df: DataFrame, by: list[str], order: list[OrderSpec],
     running_sum, running_count = dict(running_sum or {}), dict(running_count or {})
     group_aggs = {"sum": dict(group_sum or {}), "count": dict(group_count or {}),
                   "min": dict(group_min or {}), "max": dict(group_max or {})}
+    moving, running_last = dict(moving or {}), dict(running_last or {})
+    ends = {"first": dict(group_first or {}), "last": dict(group_last or {})}
     by = list(by)
     order, tiebreak = list(order), list(tiebreak)
     n_blocks = blocks or shuffle_partitions(df.sparkSession)
@@ -192,7 +218,7 @@ def ordered_columns(df: DataFrame, by: list[str], order: list[OrderSpec],
     ensure_checkpoint_dir(df.sparkSession)
 
     df, values = _prepare_values(
-        df, [lag, lead, running_sum, running_count, *group_aggs.values()], "__v_")
+        df, [lag, lead, running_sum, running_count, running_last, moving, *group_aggs.values(), *ends.values()], "__v_")
 
     full = [sort_expr(s) for s in order + tiebreak]
     ties = [sort_expr(s) for s in order]
@@ -223,10 +249,18 @@ def ordered_columns(df: DataFrame, by: list[str], order: list[OrderSpec],
         local[f"__lc_{name}"] = F.count(F.col(values[name])).over(w_cum)
     for name in running_count:
         local[f"__l_{name}"] = F.count(F.col(values[name])).over(w_cum)
-    agg_fn = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
     for kind, outputs in group_aggs.items():
         for name in outputs:
-            local[f"__l_{name}"] = agg_fn[kind](F.col(values[name])).over(w_all)
+            local[f"__l_{name}"] = AGGREGATES[kind](F.col(values[name])).over(w_all)
+    for name, (_, kind, rows) in moving.items():
+        local[f"__l_{name}"] = AGGREGATES[kind](F.col(values[name])).over(w_full.rowsBetween(1 - rows, Window.currentRow))
+    for name in running_last:
+        local[f"__l_{name}"] = F.last(F.col(values[name]), ignorenulls=True).over(w_cum)
+    end_fn = {"first": F.first, "last": F.last}
+    for kind, outputs in ends.items():
+        for name in outputs:
+            local[f"__l_{name}"] = end_fn[kind](F.col(values[name])).over(
+                w_full.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     # The block of a row depends on range bounds sampled from the input, and the input
     # order after a shuffle is not deterministic, so two executions of the range shuffle
     # may cut different blocks. The locally windowed rows are therefore checkpointed
@@ -257,7 +291,11 @@ def ordered_columns(df: DataFrame, by: list[str], order: list[OrderSpec],
         summary.append(F.count(F.col(values[name])).alias(f"bs_{name}"))
     for kind, outputs in group_aggs.items():
         for name in outputs:
-            summary.append(agg_fn[kind](F.col(values[name])).alias(f"bg_{name}"))
+            summary.append(AGGREGATES[kind](F.col(values[name])).alias(f"bg_{name}"))
+    for name in running_last:
+        summary.append(F.max_by(f"__l_{name}", _LRN).alias(f"bs_{name}"))
+    for outputs in ends.values():  # the same on all rows of a block
+        summary += [F.first(f"__l_{name}").alias(f"bg_{name}") for name in outputs]
     per_block = x.groupBy(*key).agg(*summary)
 
     # Keep only groups spanning several blocks: at most ~2 rows per block.
@@ -273,10 +311,16 @@ def ordered_columns(df: DataFrame, by: list[str], order: list[OrderSpec],
         carry_cols[f"rc_{name}"] = F.coalesce(F.sum(f"bc_{name}").over(w_prev), F.lit(0))
     for name in running_count:
         carry_cols[f"rs_{name}"] = F.coalesce(F.sum(f"bs_{name}").over(w_prev), F.lit(0))
+    for name in running_last:
+        carry_cols[f"rs_{name}"] = F.last(f"bs_{name}", ignorenulls=True).over(w_prev)
     combine = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
     for kind, outputs in group_aggs.items():
         for name in outputs:
             carry_cols[f"g_{name}"] = combine[kind](f"bg_{name}").over(w_group)
+    for kind, outputs in ends.items():
+        for name in outputs:
+            carry_cols[f"g_{name}"] = end_fn[kind](f"bg_{name}").over(
+                w_seq.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     carry = spanning.withColumns(carry_cols)
     if need_ties:
         carry = carry.withColumn("cont", F.when(F.lag(_BLK).over(w_seq).isNull(), F.lit(False))
@@ -331,9 +375,13 @@ def ordered_columns(df: DataFrame, by: list[str], order: list[OrderSpec],
     for name in running_count:
         out_cols[name] = (F.col(f"__l_{name}")
                           + F.coalesce(F.col(f"{_P}rs_{name}"), F.lit(0))).cast("long")
-    for outputs in group_aggs.values():
+    for outputs in (*group_aggs.values(), *ends.values()):
         for name in outputs:
             out_cols[name] = F.when(spans, F.col(f"{_P}g_{name}")).otherwise(F.col(f"__l_{name}"))
+    for name in running_last:
+        out_cols[name] = F.coalesce(f"__l_{name}", f"{_P}rs_{name}")
+    for name in moving:
+        out_cols[name] = F.col(f"__l_{name}")
     y = y.withColumns(out_cols)
 
     # Values just across a block edge for lag / lead, looked up by global row number.
@@ -368,7 +416,33 @@ def ordered_columns(df: DataFrame, by: list[str], order: list[OrderSpec],
 
     produced = [c for c in [row_number, rank, dense_rank, ntile[1] if ntile else None, group_rows]
                 if c]
-    produced += list(lag) + list(lead) + list(running_sum) + list(running_count)
-    for outputs in group_aggs.values():
+    produced += [*lag, *lead, *running_sum, *running_count, *running_last]
+    for outputs in (*group_aggs.values(), moving, *ends.values()):
         produced += list(outputs)
+    if max([rows for _, _, rows in moving.values()], default=1) > 1:
+        y = _moving_across_edges(y, carry, by, {name: (values[name], kind, rows) for name, (_, kind, rows) in moving.items()})
     return y.select(*original, *produced)
+
+
+def _moving_across_edges(y: DataFrame, carry: DataFrame, by: list[str], moving: Mapping) -> DataFrame:
+    """Compute ``moving`` again for the rows whose frame begins in an earlier block.
+
+    These rows stand at the start of a block that continues a group. They are put together
+    with copies of the rows just before that block, wherever those are stored, and windowed
+    for each edge on its own. All other rows pass through.
+    """
+    reach = max(rows for _, _, rows in moving.values()) - 1
+    start = F.coalesce(F.col(f"{_P}off"), F.lit(0))
+    at_edge = (start > 0) & (F.col(_LRN) <= reach)
+    used = sorted({column for column, _, _ in moving.values()})
+    edges = carry.where("off > 0").select(*[F.col(c).alias(f"__e_{c}") for c in by], F.col("off").alias("__start"))
+    before = (y.where(F.col(f"{_P}{_BLK}").isNotNull() & (F.col(_LRN) > F.col(_LN) - reach))
+              .select(*by, "__grn", *[c for c in used if c not in by])
+              .join(F.broadcast(edges), [*[F.col(c).eqNullSafe(F.col(f"__e_{c}")) for c in by],
+                                         F.col("__start") >= F.col("__grn"), F.col("__start") < F.col("__grn") + reach])
+              .drop(*[f"__e_{c}" for c in by]).withColumn("__copy", F.lit(True)))
+    around = y.where(at_edge).withColumns({"__start": start, "__copy": F.lit(False)}).unionByName(before, allowMissingColumns=True)
+    edge = Window.partitionBy(*by, "__start").orderBy("__grn")
+    mended = around.withColumns({name: AGGREGATES[kind](F.col(column)).over(edge.rowsBetween(1 - rows, Window.currentRow))
+                                 for name, (column, kind, rows) in moving.items()})
+    return y.where(~at_edge).unionByName(mended.where(~F.col("__copy")).select(*y.columns))

@@ -152,20 +152,39 @@ def sales_running_totals_from(joined: DataFrame) -> DataFrame:
     """``sales_running_totals`` on sales already joined to their sellers."""
     money = as_money("amount")
     out = _sellers_in_order(
-        joined, running_sum={"__running": money},
-        lag={"__prev1": (money, 1), "__prev2": (money, 2)},
-        group_sum={"__total": money})
-    window_vals = [F.col("amount"), F.col("__prev1"), F.col("__prev2")]
-    nonnull = sum((v.isNotNull().cast("int") for v in window_vals), F.lit(0))
-    summed = sum((F.coalesce(as_money(v), F.lit(0)) for v in window_vals), F.lit(0))
+        joined, running_sum={"__running": money}, group_sum={"__total": money},
+        moving={"__sum3": (money, "sum", 3), "__count3": ("amount", "count", 3)})
     return out.select(
         *JOINED_COLUMNS,
         _dec_to_double("__running").alias("running_total"),
-        F.try_divide(summed.cast("double"), nonnull).alias("moving_avg_3"),
+        ratio("__sum3", "__count3").alias("moving_avg_3"),
         _dec_to_double("__total").alias("total_employee_sales"),
         percent("amount", _dec_to_double("__total")).alias("percent_of_total"))
 
 
+def seller_momentum_of(raw_sale_records: DataFrame, short: int = 3, long: int = 30) -> DataFrame:
+    """Each sale's mean over the last ``short`` sales against the last ``long`` ones of its seller.
+
+    A short mean above the long one shows a seller who speeds up. The extremes of the long
+    stretch and the seller's first and last sale stand beside it. Sales without a seller or a
+    valid date are left out; amounts that are NULL count as a sale but not in the means.
+    """
+    sales = (current_sales_of(raw_sale_records)
+             .where(F.col("employee_id").isNotNull() & F.col("sale_date").isNotNull())
+             .select("sale_id", "employee_id", "sale_date", "amount", "product_category"))
+    money = as_money("amount")
+    out = _sellers_in_order(
+        sales,
+        moving={"__short": (money, "sum", short), "__shorts": ("amount", "count", short),
+                "__long": (money, "sum", long), "__longs": ("amount", "count", long),
+                "long_min": ("amount", "min", long), "long_max": ("amount", "max", long)},
+        group_first={"first_amount": "amount", "first_category": "product_category"},
+        group_last={"last_amount": "amount", "last_category": "product_category"})
+    return out.select("sale_id", "employee_id", "sale_date", "amount",
+                      ratio("__short", "__shorts").alias("short_avg"), ratio("__long", "__longs").alias("long_avg"),
+                      "long_min", "long_max", "first_amount", "first_category", "last_amount", "last_category")
+
+
 def sales_trend_of(employees: DataFrame, raw_sale_records: DataFrame) -> DataFrame:
     """Each sale against the seller's previous sale: direction and percent change."""
     return sales_trend_from(joined_sales_of(employees, raw_sale_records))
@@ -627,6 +646,10 @@ def sales_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_running_totals_of(_emp(spark, data_dir), _raw(spark, data_dir))
 
 
+def seller_momentum(spark: SparkSession, data_dir: str, short: int = 3, long: int = 30) -> DataFrame:
+    return seller_momentum_of(_raw(spark, data_dir), short, long)
+
+
 def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_trend_of(_emp(spark, data_dir), _raw(spark, data_dir))
 

@@ -59,6 +59,19 @@ SELECT sale_id, employee_id, employee_name, department, sale_date, amount, regio
        amount / NULLIF(CAST(tot AS DOUBLE), 0) * 100 AS percent_of_total
 FROM w"""
 
+SELLER_MOMENTUM_SQL = f"""
+WITH {CURRENT_SALES}
+SELECT sale_id, employee_id, sale_date, amount,
+       CAST(SUM({MONEY}) OVER short AS DOUBLE) / NULLIF(COUNT(amount) OVER short, 0) AS short_avg,
+       CAST(SUM({MONEY}) OVER long AS DOUBLE) / NULLIF(COUNT(amount) OVER long, 0) AS long_avg,
+       MIN(amount) OVER long AS long_min, MAX(amount) OVER long AS long_max,
+       first_value(amount) OVER seller AS first_amount, first_value(product_category) OVER seller AS first_category,
+       last_value(amount) OVER seller AS last_amount, last_value(product_category) OVER seller AS last_category
+FROM sales_t WHERE employee_id IS NOT NULL AND sale_date IS NOT NULL
+WINDOW short AS ({SELLER_ORDER} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
+       long AS ({SELLER_ORDER} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW),
+       seller AS ({SELLER_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+
 SALES_PERFORMANCE_SQL = f"""
 WITH {JOINED_SALES},
 p AS (

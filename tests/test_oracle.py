@@ -58,6 +58,7 @@ CASES = {
     "sales_before_hire": (sales.sales_before_hire, sales_sql.SALES_BEFORE_HIRE_SQL),
     "days_to_first_sale": (sales.days_to_first_sale, sales_sql.DAYS_TO_FIRST_SALE_SQL),
     "sales_running_totals": (sales.sales_running_totals, sales_sql.SALES_RUNNING_TOTALS_SQL),
+    "seller_momentum": (sales.seller_momentum, sales_sql.SELLER_MOMENTUM_SQL),
     "sales_performance": (sales.sales_performance, sales_sql.SALES_PERFORMANCE_SQL),
     "sales_trend": (sales.sales_trend, sales_sql.SALES_TREND_SQL),
     "sales_trend_summary": (sales.sales_trend_summary, sales_sql.SALES_TREND_SUMMARY_SQL),

@@ -16,7 +16,11 @@ def outputs():
         lead={"n1": ("v", 1), "n3": ("amt", 3)},
         running_sum={"rs": F.col("amt").cast("decimal(20,2)")}, running_count={"rc": "amt"},
         group_sum={"gs": F.col("amt").cast("decimal(20,2)")}, group_count={"gc": "v"},
-        group_min={"gmin": "v"}, group_max={"gmax": "v"}, group_rows="gr")
+        group_min={"gmin": "v"}, group_max={"gmax": "v"}, group_rows="gr",
+        moving={"m3": (F.col("amt").cast("decimal(20,2)"), "sum", 3), "m1": ("v", "max", 1),
+                "m25": ("amt", "min", 25), "mc": ("v", "count", 40), "mx": ("v", "max", 500)},
+        group_first={"gf": "amt", "gfi": "id"}, group_last={"gl": "amt", "gli": F.col("id") + 1},
+        running_last={"rl": "amt", "rls": F.when(F.col("v") == 8, F.struct("id", "amt"))})
 
 
 def _frame(spark, seed, n=300):

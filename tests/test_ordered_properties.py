@@ -23,7 +23,8 @@ def test_blocked_matches_plain(spark, rows, blocks, descending):
     outputs = dict(row_number="rn", rank="rk", dense_rank="dr", ntile=(3, "nt"),
                    lag={"p": ("a", 1)}, lead={"n": ("v", 2)},
                    running_sum={"rs": F.col("a").cast("decimal(20,2)")},
-                   group_sum={"gs": F.col("a").cast("decimal(20,2)")}, group_rows="gr")
+                   group_sum={"gs": F.col("a").cast("decimal(20,2)")}, group_rows="gr",
+                   moving={"m2": ("a", "max", 2), "m7": ("v", "sum", 7)}, group_first={"f": "a"}, group_last={"l": "v"}, running_last={"rl": "a"})
     got = ordered_columns(df, ["g"], order, [asc("id")], blocks=blocks, **outputs)
     want = plain_ordered_columns(df, ["g"], order, [asc("id")], **outputs).select(*got.columns)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
