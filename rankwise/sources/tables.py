@@ -43,10 +43,24 @@ EMPLOYEE_CHANGES_SCHEMA = StructType([
     StructField("changed_at", TimestampNTZType(), True),
 ])
 
+REPORTING_LINES_SCHEMA = StructType([
+    StructField("employee_id", LongType(), True),
+    StructField("manager_id", LongType(), True),
+])
+
+SALES_QUOTAS_SCHEMA = StructType([
+    StructField("quota_id", LongType(), True),
+    StructField("employee_id", LongType(), True),
+    StructField("valid_from", StringType(), True),
+    StructField("monthly_quota", DoubleType(), True),
+])
+
 SCHEMAS = {
     "employees": EMPLOYEES_SCHEMA,
     "sale_records": SALE_RECORDS_SCHEMA,
     "employee_changes": EMPLOYEE_CHANGES_SCHEMA,
+    "reporting_lines": REPORTING_LINES_SCHEMA,
+    "sales_quotas": SALES_QUOTAS_SCHEMA,
 }
 
 

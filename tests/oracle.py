@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("employees", "sale_records", "employee_changes")
+TABLES = ("employees", "sale_records", "employee_changes", "reporting_lines", "sales_quotas")
 
 
 # DuckDB result types and the Spark types a report must return for them.

@@ -10,7 +10,7 @@ import pytest
 
 from oracle import compare
 from rankwise.plans import (changes, changes_sql, publish, sales, sales_sql, staff,
-                            staff_sql)
+                            staff_sql, teams, teams_sql)
 
 
 def _dedup(spark, d):
@@ -59,6 +59,9 @@ CASES = {
     "days_to_first_sale": (sales.days_to_first_sale, sales_sql.DAYS_TO_FIRST_SALE_SQL),
     "sales_running_totals": (sales.sales_running_totals, sales_sql.SALES_RUNNING_TOTALS_SQL),
     "seller_momentum": (sales.seller_momentum, sales_sql.SELLER_MOMENTUM_SQL),
+    "reporting_line_check": (teams.reporting_line_check, teams_sql.REPORTING_LINE_CHECK_SQL),
+    "team_sales_rollup": (teams.team_sales_rollup, teams_sql.TEAM_SALES_ROLLUP_SQL),
+    "pay_against_team": (teams.pay_against_team, teams_sql.PAY_AGAINST_TEAM_SQL),
     "sales_performance": (sales.sales_performance, sales_sql.SALES_PERFORMANCE_SQL),
     "sales_trend": (sales.sales_trend, sales_sql.SALES_TREND_SQL),
     "sales_trend_summary": (sales.sales_trend_summary, sales_sql.SALES_TREND_SUMMARY_SQL),
