@@ -9,7 +9,7 @@ import os
 import pytest
 
 from oracle import compare
-from rankwise.plans import (changes, changes_sql, publish, sales, sales_sql, staff,
+from rankwise.plans import (changes, changes_sql, corrections, corrections_sql, dated, dated_sql, publish, sales, sales_sql, staff,
                             staff_sql, teams, teams_sql)
 
 
@@ -62,6 +62,11 @@ CASES = {
     "reporting_line_check": (teams.reporting_line_check, teams_sql.REPORTING_LINE_CHECK_SQL),
     "team_sales_rollup": (teams.team_sales_rollup, teams_sql.TEAM_SALES_ROLLUP_SQL),
     "pay_against_team": (teams.pay_against_team, teams_sql.PAY_AGAINST_TEAM_SQL),
+    "seller_record_at_sale": (dated.seller_record_at_sale, dated_sql.SELLER_RECORD_AT_SALE_SQL),
+    "quota_attainment": (dated.quota_attainment, dated_sql.QUOTA_ATTAINMENT_SQL),
+    "hire_cohort_retention": (dated.hire_cohort_retention, dated_sql.HIRE_COHORT_RETENTION_SQL),
+    "sales_label_cleanup": (corrections.sales_label_cleanup, corrections_sql.SALES_LABEL_CLEANUP_SQL),
+    "monthly_sales_restatement": (corrections.monthly_sales_restatement, corrections_sql.MONTHLY_SALES_RESTATEMENT_SQL),
     "sales_performance": (sales.sales_performance, sales_sql.SALES_PERFORMANCE_SQL),
     "sales_trend": (sales.sales_trend, sales_sql.SALES_TREND_SQL),
     "sales_trend_summary": (sales.sales_trend_summary, sales_sql.SALES_TREND_SUMMARY_SQL),
