@@ -14,11 +14,11 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from rankwise.plans import approx, changes, modeling, publish, sales, staff
+from rankwise.plans import approx, changes, corrections, dated, export, modeling, publish, sales, staff, teams
 from rankwise.session import build_session
 from rankwise.streaming import sales_stream, staff_stream
 
-MODULES = (staff, sales, changes, approx, modeling, publish, sales_stream, staff_stream)
+MODULES = (staff, sales, teams, dated, corrections, changes, approx, modeling, publish, export, sales_stream, staff_stream)
 # Jobs whose function name differs from the report name.
 RENAMED = {"load_employees": staff.load_employees_job,
            "load_sale_records": sales.load_sale_records_job,

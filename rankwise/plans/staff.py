@@ -147,9 +147,9 @@ def salary_extremes_of(employees: DataFrame) -> DataFrame:
         percent("salary", "department_max").alias("percent_of_max"))
 
 
-def _peer_stats(employees: DataFrame) -> DataFrame:
+def _peer_stats(employees: DataFrame, extra: list[str] = ()) -> DataFrame:
     """Rank by pay plus department mean, max and min of non-null salaries."""
-    out = ordered_columns(employees.select(*ROSTER_COLUMNS), ["department"], BY_PAY, BY_ID,
+    out = ordered_columns(employees.select(*ROSTER_COLUMNS, *extra), ["department"], BY_PAY, BY_ID,
                           rank="dept_rank",
                           group_sum={"__pay_sum": F.col("salary").cast("long")},
                           group_count={"__pay_n": "salary"},
@@ -158,14 +158,20 @@ def _peer_stats(employees: DataFrame) -> DataFrame:
     return out.withColumn("dept_avg_salary", ratio("__pay_sum", "__pay_n")).drop("__pay_sum", "__pay_n")
 
 
-def salary_peer_comparison_of(employees: DataFrame) -> DataFrame:
+def salary_peer_comparison_of(employees: DataFrame, extra: list[str] = ()) -> DataFrame:
     """Pay rank in the department and distance from the department mean, maximum and minimum."""
-    out = _peer_stats(employees)
+    out = _peer_stats(employees, extra)
     return out.select(
         *ROSTER_COLUMNS, "dept_rank", "dept_avg_salary", "dept_max_salary", "dept_min_salary",
         (F.col("salary") - F.col("dept_avg_salary")).alias("diff_from_avg"),
         percent("salary", "dept_max_salary").alias("percent_of_max"),
-        ratio("salary", "dept_avg_salary").alias("salary_ratio"))
+        ratio("salary", "dept_avg_salary").alias("salary_ratio"), *extra)
+
+
+def employee_bonuses_of(employees: DataFrame) -> DataFrame:
+    """The peer comparison of every employee with hire date, bonus tier and bonus amount."""
+    return salary_peer_comparison_of(employees, ["hire_date"]).select(
+        "*", bonus_tier("dept_rank").alias("bonus_tier"), bonus_amount("dept_rank", "salary").alias("bonus_amount"))
 
 
 def bonus_tiers_of(employees: DataFrame, tiers=BONUS_TIERS, default=DEFAULT_BONUS_TIER) -> DataFrame:
