@@ -27,6 +27,7 @@ from rankwise.operators.metrics import count_where, metrics_table
 from rankwise.operators.ordered import asc, desc, ordered_columns
 from rankwise.operators.topk import top_k_with_ties
 from rankwise.operators.value_ranks import ROWS, with_value_rank
+from rankwise.session import ensure_checkpoint_dir
 from rankwise.sources.tables import (employee_keys, load_employees, read_raw,
                                      type_sale_records)
 
@@ -292,15 +293,19 @@ def sales_performance_of(employees: DataFrame, raw_sale_records: DataFrame) -> D
 
 
 def sales_performance_from(joined: DataFrame) -> DataFrame:
-    """``sales_performance`` on sales already joined to their sellers."""
+    """``sales_performance`` on sales already joined to their sellers.
+
+    The joined sales are kept once, and every statistic is computed from them alone.
+    """
+    ensure_checkpoint_dir(joined.sparkSession)
     joined = joined.select("sale_id", "employee_id", "employee_name", "region",
-                           "product_category", "amount")
+                           "product_category", "amount").checkpoint()
     money = as_money("amount")
     regional = with_value_rank(joined, ["region"], "amount", "regional_rank", {
         "__rsum": F.sum(money * F.col(ROWS)), "__rcnt": F.sum(F.when(F.col("amount").isNotNull(), F.col(ROWS)))})
-    both = with_value_rank(regional, ["product_category"], "amount", "category_rank")
+    both = with_value_rank(regional, ["product_category"], "amount", "category_rank", source=joined)
     with_emp = attach_group_stats(both, ["employee_id", "region"], {
-        "__esum": F.sum(money), "__en": F.count("amount")})
+        "__esum": F.sum(money), "__en": F.count("amount")}, source=joined)
     regional_avg = F.try_divide(_dec_to_double("__rsum"), F.col("__rcnt"))
     return with_emp.select(
         "sale_id", "employee_id", "employee_name", "region", "product_category", "amount",
