@@ -9,8 +9,9 @@ The work stays in proportion to the text that really repeats:
 3. Only anchors under which several different texts remain need a closer look. One copy of
    each such text is cut from its document and compared with the others of its anchor by
    the method that the caller passes in.
-4. An anchor with more than `crowd` different texts, such as the edge of a very common
-   passage, is split down to single windows, which are counted like the runs before.
+4. An anchor may have more than `crowd` different texts, for instance at the edge of a very
+   common passage. Their runs of windows are halved until no more than that share what all
+   windows of a run have in common. Halves with equal text become one row again.
 """
 
 from __future__ import annotations
@@ -54,11 +55,11 @@ def cut_runs(window: int, gram: int, words: bool) -> Callable:
     return run
 
 
-CUT_SCHEMA = "id {id}, anchor long, passage long, lead int, at int, window long, content binary"
+CUT_SCHEMA = "id {id}, anchor long, passage long, lead int, content binary"
 
 
 def cut_passages(window: int, words: bool) -> Callable:
-    """Text of each wanted run; a crowded one as a row for each of its windows instead."""
+    """Text of each wanted run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = batch.column("wanted")
@@ -66,31 +67,63 @@ def cut_passages(window: int, words: bool) -> Callable:
                 units, bounds = units_of(data, bounds, words)
                 here = wanted.slice(first, after - first)
                 runs, row = here.flatten(), here.value_parent_indices().to_numpy()
-                field = {k: runs.field(i).to_numpy(zero_copy_only=False)
-                         for i, k in enumerate(("start", "last", "lead", "anchor", "passage", "crowded"))}
-                start = bounds[row] + field["start"]
-                width = field["last"] - field["start"] + 1
-                crowded = field["crowded"].astype(bool)
-                ids = batch.column("id").slice(first, after - first)
-                content = units if words else data
-                plain = np.flatnonzero(~crowded)
-                texts = [content[a : a + n + window - 1].tobytes() for a, n in zip(start[plain], width[plain])]
-                parts = [(plain, np.full(len(plain), -1), np.zeros(len(plain), np.int64), pa.array(texts, pa.binary()))]
-                if crowded.any():
-                    prefix = rolling.Prefix(units)
-                    of = np.repeat(np.flatnonzero(crowded), width[crowded])
-                    at = np.arange(len(of)) - np.repeat(np.cumsum(width[crowded]) - width[crowded], width[crowded])
-                    hashes = prefix.spans(start[of] + at, start[of] + at + window).view(np.int64)
-                    parts.append((of, at, hashes, pa.nulls(len(of), pa.binary())))
-                for of, at, hashes, texts in parts:
-                    yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(row[of])), pa.array(field["anchor"][of]), pa.array(field["passage"][of]),
-                         pa.array(field["lead"][of].astype(np.int32)), pa.array(at.astype(np.int32)),
-                         pa.array(hashes), texts],
-                        ["id", "anchor", "passage", "lead", "at", "window", "content"])
+                start, last, lead, anchor, passage = (runs.field(i) for i in range(5))
+                begin, content = bounds[row] + start.to_numpy(), units if words else data
+                ends = bounds[row] + last.to_numpy() + window
+                texts = [content[a:b].tobytes() for a, b in zip(begin, ends)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").slice(first, after - first).take(pa.array(row)), anchor, passage, lead, pa.array(texts, pa.binary())],
+                    ["id", "anchor", "passage", "lead", "content"])
     return run
 
 
+def compared(passages: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """What `compare` finds among passages (id, anchor, passage, lead, content), many anchors to a task."""
+    shards = groups_for(passages.sparkSession, passages.count(), 2000)
+    return (passages.select("id", "anchor", "passage", "lead", "content", F.pmod("anchor", F.lit(shards)).alias("shard"))
+            .groupBy("shard").applyInPandas(compare, "anchor long, passage long, low int, high int"))
+
+
+def compared_in_halves(passages: DataFrame, window: int, gram: int, unit: int, earlier: bool, crowd: int,
+                       compare: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """What `compare` finds among passages whose anchors have more than `crowd` of them.
+
+    `unit` is the number of bytes of a unit. Equal windows have their anchor at the same place, so runs of
+    windows are cut where that place passes a multiple of a step, which is halved each time. Parts are
+    grouped by the text common to all windows of such a step: only these can share a window. A part whose
+    whole text occurs elsewhere is settled, and one copy of it stands for all in what follows. The common
+    text grows with every halving, up to the single window, so this ends.
+    """
+    part = lambda first, count: F.struct(
+        (F.col("low") + first).alias("low"), (F.col("lead") - first).alias("lead"), count.alias("count"),
+        F.substring("content", first * unit + 1, (count + window - 1) * unit).alias("content"))
+    crowded = passages.select("id", "anchor", "passage", F.lit(0).alias("low"), "lead", "content",
+                              (F.length("content") / unit - window + 1).cast("int").alias("count"))
+    found = passages.sparkSession.createDataFrame([], "anchor long, passage long, low int, high int")
+    step = 1 << window.bit_length()
+    while not crowded.isEmpty():
+        step //= 2
+        least = F.col("lead") - F.col("lead") % step  # the anchor's first place in this step
+        here = F.least(F.col("count"), F.col("lead") - least + 1)
+        halves = crowded.select("id", "anchor", "passage", F.inline(F.array(part(F.lit(0), here), part(here, F.col("count") - here)))).where("count > 0")
+        common = F.substring("content", (F.col("lead") - least) * unit + 1, (least + window - F.least(least + step - 1, F.lit(window - gram))) * unit)
+        halves = halves.withColumns({"common": F.xxhash64(common), "whole": F.xxhash64("content", "lead"), "half": F.xxhash64("anchor", "passage", "low")})
+        same = halves.groupBy("common", "whole").agg(F.min(F.struct("id", "half")).alias("one"), F.count("*").alias("copies"))
+        kinds = same.groupBy("common").agg(F.count("*").alias("kinds"))
+        known = stored(halves.join(same, ["common", "whole"]).join(kinds, "common"), "known")
+        settled_by_copy = F.col("id") > F.col("one.id") if earlier else F.col("copies") > 1
+        # an earlier copy says nothing about others in its own document
+        first = F.col("id") == F.col("one.id") if earlier else F.col("half") == F.col("one.half")
+        others = known.where(first & (F.col("kinds") > 1))
+        few = others.where(F.col("kinds") <= crowd).select(
+            "id", F.col("common").alias("anchor"), F.col("half").alias("passage"), "lead", "content")
+        pieces = compared(few, compare).select(F.col("passage").alias("half"), F.col("low").alias("from"), F.col("high").alias("to"))
+        found = found.union(known.where(settled_by_copy).select("anchor", "passage", "low", F.col("low") + F.col("count") - 1)).union(
+            others.join(pieces, "half").select("anchor", "passage", F.col("low") + F.col("from"), F.col("low") + F.col("to")))
+        crowded = others.where(F.col("kinds") > crowd).select("id", "anchor", "passage", "low", "lead", "content", "count")
+    return found
+
+
 @settled
 def repeated_windows(docs: DataFrame, window: int, gram: int, words: bool, earlier: bool,
                      compare: Callable[[pd.DataFrame], pd.DataFrame], crowd: int = CROWD) -> DataFrame:
@@ -102,7 +135,6 @@ def repeated_windows(docs: DataFrame, window: int, gram: int, words: bool, earli
     passage, lead, content) and returns (anchor, passage, low, high): the windows low..high of
     the passage occur in another one. Returns id, digest and spans, an array of (start, last).
     """
-    spark = docs.sparkSession
     kind = docs.schema["id"].dataType.simpleString()
     runs = stored(docs.mapInArrow(cut_runs(window, gram, words), RUN_SCHEMA.format(id=kind)), "runs")
     passages = stored(
@@ -114,19 +146,13 @@ def repeated_windows(docs: DataFrame, window: int, gram: int, words: bool, earli
               .where("kinds > 1").withColumn("crowded", F.col("kinds") > crowd))
     wanted = (passages.join(shared, "anchor")
               .groupBy("one.id", "one.digest")
-              .agg(F.collect_list(F.struct("one.start", "one.last", "one.lead", "anchor", "passage", "crowded"))
+              .agg(F.collect_list(F.struct("one.start", "one.last", "one.lead", "anchor", "passage"))
                    .alias("wanted")))
     same_row = docs["id"].eqNullSafe(wanted["id"]) & (docs["digest"] == wanted["digest"])
     texts = docs.join(wanted, same_row).select(docs["id"], docs["text"], "wanted")
-    cut = stored(texts.mapInArrow(cut_passages(window, words), CUT_SCHEMA.format(id=kind)), "cut")
-    plain = cut.where("at < 0")
-    shards = groups_for(spark, plain.count(), 2000)
-    found = (plain.select("id", "anchor", "passage", "lead", "content", F.pmod("anchor", F.lit(shards)).alias("shard"))
-             .groupBy("shard").applyInPandas(compare, "anchor long, passage long, low int, high int"))
-    single = cut.where("at >= 0").select("id", "anchor", "passage", "at", "window")
-    counted = single.groupBy("window").agg(F.min("id").alias("least"), F.count("*").alias("times"))
-    again = F.col("least") < F.col("id") if earlier else F.col("times") > 1
-    found = found.union(single.join(counted, "window").where(again).select("anchor", "passage", "at", "at"))
+    cut = stored(texts.mapInArrow(cut_passages(window, words), CUT_SCHEMA.format(id=kind)).join(shared, "anchor"), "cut")
+    found = compared(cut.where("not crowded"), compare).union(
+        compared_in_halves(cut.where("crowded"), window, gram, 8 if words else 1, earlier, crowd, compare))
     parts = found.groupBy("anchor", "passage").agg(F.collect_list(F.struct("low", "high")).alias("parts"))
     copied = (F.col("one.id") < F.col("final")) if earlier else (F.col("copies") > 1)
     known = passages.where(copied).select("anchor", "passage", F.col("one.id").alias("least"), F.lit(True).alias("copied"))
