@@ -23,6 +23,8 @@ SUBWORD_BYTES = (2, 3, 4)
 #: Most labelled texts that one language gives to training, drawn by a hash of the id.
 SAMPLE_PER_LANGUAGE = 1000
 SNIPPET_BYTES = 240
+#: Characters of a training text that leave the tasks; snippets are cut from these.
+PART_LENGTH = 4 * SNIPPET_BYTES
 REJECT_BELOW = 0.5
 UNKNOWN = "und"
 
@@ -126,7 +128,8 @@ def identify(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_
              sample: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
     """Predict the language of every whole text of `docs`, learning from `labelled`.
 
-    Training uses at most `sample` texts of each language, drawn by a hash of the id; rows of
+    Training uses at most `sample` texts of each language, drawn by a hash of the id, and of each at most
+    `PART_LENGTH` characters; rows of
     `labelled` without text or language are left out. Returns a row for each row of `docs`: the
     id column, lang_pred, score (probability of lang_pred) and sure (the score is at least
     `REJECT_BELOW`). Null texts and texts without a letter are `und` with score 0. Other columns
@@ -134,7 +137,10 @@ def identify(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_
     any labelled text there is nothing to predict, and every text is `und`.
     """
     known = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("draw"))
-    few = drawn(known.where("lang is not null and text is not null"), "lang", "draw", sample).orderBy("lang", "draw").collect()
+    few = drawn(known.where("lang is not null and text is not null"), "lang", "draw", sample)
+    # training reads snippets only: of a long text, one part from a place drawn by its hash
+    place = F.pmod("draw", F.greatest(F.length("text") - PART_LENGTH, F.lit(0)) + 1) + 1
+    few = few.select("lang", F.substring("text", place.cast("int"), F.lit(PART_LENGTH)).alias("text"), "draw").orderBy("lang", "draw").collect()
     few = [(r.lang, r.text) for r in few if has_letter(r.text)]
     languages, table = train([t for _, t in few], [lang for lang, _ in few]) if few else ([UNKNOWN], np.zeros((1 << BUCKET_BITS, 1), np.float32))
     kind = docs.schema[id_col].dataType.simpleString()

@@ -8,13 +8,15 @@ the budget is drawn from one more pass.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankwise.llm.storage import stored
 
-#: Documents of one source and key range that are put in order by one task.
-RANGE_ROWS = 2000
+#: About as many documents of one source and key range, at most, are put in order by one task.
+RANGE_ROWS = 1000
 #: Characters that prose has few of.
 MARKS = "|!#$%&*+/<=>@[]^_`{}~\\"
 
@@ -49,6 +51,16 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...], amount: float,
             .select("source", "source_size", "target"))
 
 
+def key_range(key: Column, rows: int) -> Column:
+    """Number the ranges of neighbouring keys for a table of `rows` rows.
+
+    Exponential keys of any weight have the same spread on a logarithmic scale, where no stretch of
+    length one holds more than exp(-1) of them. So ranges of equal length there stay small for rare and for
+    common weights.
+    """
+    return F.floor(F.log(F.greatest(key, F.lit(1e-300))) * max(1.0, rows * math.exp(-1) / RANGE_ROWS))
+
+
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
           weights: tuple[int, ...] = (5, 2, 1), amount: float = 1.5, most: float = 2.0, seed: int = 7,
           quality: Column | None = None, keep: list[str] | None = None) -> DataFrame:
@@ -58,18 +70,18 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     for their budgets in words. Returns a row for each row of `docs`, with `keep` (by default
     the id column) of its columns in the struct `row`, size (words), source_size, target, copies
     (times taken) and taken (words taken). No document is
-    taken more than `most` times rounded up. Reruns agree: keys come from the id and `seed`.
+    taken more than `most` times rounded up. Reruns agree: keys come from the id (the text, if there is none) and `seed`.
     Null and empty texts have size 0; null and repeated ids are allowed. An empty table gives
     an empty result.
     """
     text = F.col(text_col)
     source = F.coalesce(F.concat(F.lit("a"), F.col(source_col)), F.lit("b"))  # keeps the order and puts null last
-    chance = (F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) + F.lit(0.5)) / F.lit(2.0**53)
+    unnamed = F.when(F.col(id_col).isNull(), text)  # rows without an id don't share one key
+    chance = (F.shiftrightunsigned(F.xxhash64(F.col(id_col), unnamed, F.lit(seed)), 11) + F.lit(0.5)) / F.lit(2.0**53)
     weight = plain_text_weight(text) if quality is None else quality
     keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep or [id_col])).alias("row"), source.alias("source"),
                         word_count(text).alias("size"), (-F.log(chance) / weight).alias("key"))
-    ranges = max(1, docs.count() // RANGE_ROWS)
-    return _taken(keyed.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * ranges)), weights, amount, most)
+    return _taken(keyed.withColumn("range", key_range(F.col("key"), docs.count())), weights, amount, most)
 
 
 def _taken(keyed: DataFrame, weights: tuple[int, ...], amount: float, most: float) -> DataFrame:

@@ -46,3 +46,14 @@ def test_quality_raises_the_chance_and_empty_tables_pass(spark):
     by = {r[0]: r[1] for r in got.groupBy("row.good").agg(F.sum("taken")).collect()}
     assert by[1] > 4 * by[0]
     assert mixing.mixed(docs.limit(0)).count() == 0
+
+
+def test_no_range_of_keys_is_crowded(spark):
+    """A third of the rows has a weight of 0.01, which sends their keys far beyond all others."""
+    rows = 90_000
+    chance = (F.shiftrightunsigned(F.xxhash64("id"), 11) + F.lit(0.5)) / F.lit(2.0**53)
+    weight = F.when(F.col("id") % 3 == 0, 0.01).otherwise(1.0)
+    ranges = spark.range(rows).select((-F.log(chance) / weight).alias("key")).select("key", mixing.key_range(F.col("key"), rows).alias("range"))
+    sizes = ranges.groupBy("range").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).orderBy("range").collect()
+    assert sum(r.n for r in sizes) == rows and max(r.n for r in sizes) < 1.2 * mixing.RANGE_ROWS
+    assert all(a.high < b.low for a, b in zip(sizes, sizes[1:]))
