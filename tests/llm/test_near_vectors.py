@@ -31,3 +31,26 @@ def test_links_match_brute_force(spark, monkeypatch, block):
 
 def test_empty_table(spark):
     assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+@pytest.mark.parametrize("crowd", [0.0, 0.7, 0.8])
+def test_recall_where_a_third_of_all_vectors_share_a_direction(spark, crowd):
+    """Pairs at a cosine of 0.91 among 6,000 vectors, against brute force: links and components."""
+    rng = np.random.default_rng(int(crowd * 10))
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = unit(rng.normal(size=(6000, 64)))
+    rest = vectors[:2000] * (np.arange(64) > 0)                   # what differs inside the crowd
+    rest = unit(rest)
+    part = (0.91 - crowd) / (1 - crowd)                          # cosine of the rests of a pair
+    other = rng.normal(size=(1000, 64)) * (np.arange(64) > 0)
+    other -= (other * rest[:1000]).sum(axis=1, keepdims=True) * rest[:1000]
+    rest[1000:] = part * rest[:1000] + np.sqrt(1 - part**2) * unit(other)
+    vectors[:2000] = np.sqrt(crowd) * (np.arange(64) == 0) + np.sqrt(1 - crowd) * rest
+    linked = vectors @ vectors.T >= 0.9
+    want = linked.sum(axis=1) - 1
+    found = near_vectors.near_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")).collect()
+    got = {r.vec_id: r for r in found}
+    count = np.array([got[i].n_links for i in range(6000)])
+    assert (count <= want).all() and count.sum() >= 0.9 * want.sum() and want.sum() >= 2000
+    # each pair is a component of its own, unless a link leads on from it
+    assert np.mean([got[i].component_id == got[i + 1000].component_id for i in range(1000)]) >= 0.88
