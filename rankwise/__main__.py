@@ -14,11 +14,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from rankwise.plans import approx, changes, corrections, dated, export, modeling, publish, sales, staff, teams
+from rankwise.plans import (approx, changes, closing, corrections, dated, export, modeling, pay, publish, sales,
+                            staff, star, teams)
 from rankwise.session import build_session
 from rankwise.streaming import sales_stream, staff_stream
 
-MODULES = (staff, sales, teams, dated, corrections, changes, approx, modeling, publish, export, sales_stream, staff_stream)
+MODULES = (staff, pay, sales, teams, dated, corrections, closing, changes, approx, modeling, publish, export, star,
+           sales_stream, staff_stream)
 # Jobs whose function name differs from the report name.
 RENAMED = {"load_employees": staff.load_employees_job,
            "load_sale_records": sales.load_sale_records_job,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankwise.functions.dates import month_start, parse_date
@@ -64,8 +64,31 @@ def monthly_sales_restatement_of(raw_sale_records: DataFrame) -> DataFrame:
                          percent(change, "first").alias("change_percent"))
 
 
+def double_entered_sales_of(raw_sale_records: DataFrame, days: int = 1) -> DataFrame:
+    """Groups of sales that agree in seller, amount, region and category, each within ``days`` of the next.
+
+    Sales of one day are counted before they are put in order, so a group of equal sales has no more
+    rows in the window than the calendar has days.
+    """
+    same = ["employee_id", "region", "product_category", "amount"]
+    sales = current_sales(raw_sale_records).withColumn("sale_date", parse_date("sale_date"))
+    by_day = (sales.where("employee_id is not null and sale_date is not null and amount is not null").groupBy(*same, "sale_date")
+              .agg(F.count(F.lit(1)).alias("n"), F.min("sale_id").alias("least")))
+    order = Window.partitionBy(*same).orderBy("sale_date")
+    starts = F.coalesce(F.datediff("sale_date", F.lag("sale_date").over(order)) > days, F.lit(True)).cast("int")
+    groups = by_day.withColumn("starts", starts).withColumn("number", F.sum("starts").over(order)).groupBy(*same, "number").agg(
+        F.min("least").alias("first_sale_id"), F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date"), F.sum("n").alias("sale_count"))
+    return groups.where("sale_count > 1").select(
+        "first_sale_id", *same, "first_date", "last_date", "sale_count",
+        (as_money("amount") * (F.col("sale_count") - 1)).cast("double").alias("excess_amount"))
+
+
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
 
+def double_entered_sales(spark: SparkSession, data_dir: str, days: int = 1) -> DataFrame:
+    return double_entered_sales_of(read_raw(spark, data_dir, "sale_records"), days)
+
+
 def sales_label_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_label_cleanup_of(read_raw(spark, data_dir, "sale_records"))
 

@@ -32,3 +32,16 @@ months AS (
 SELECT sale_month, sale_count, corrected_count, CAST(f AS DOUBLE) AS first_amount, CAST(c AS DOUBLE) AS current_amount,
        CAST(c - f AS DOUBLE) AS change_amount, CAST(c - f AS DOUBLE) / NULLIF(CAST(f AS DOUBLE), 0) * 100 AS change_percent
 FROM months"""
+
+DOUBLE_ENTERED_SALES_SQL = f"""
+WITH {CURRENT_SALES},
+ordered AS (
+  SELECT *, coalesce(sale_date - lag(sale_date) OVER same > 1, true) AS starts FROM sales_t
+  WHERE employee_id IS NOT NULL AND sale_date IS NOT NULL AND amount IS NOT NULL
+  WINDOW same AS (PARTITION BY employee_id, region, product_category, amount ORDER BY sale_date, sale_id)),
+numbered AS (
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY employee_id, region, product_category, amount ORDER BY sale_date, sale_id) AS number
+  FROM ordered)
+SELECT min(sale_id) AS first_sale_id, employee_id, region, product_category, amount, min(sale_date) AS first_date,
+       max(sale_date) AS last_date, count(*) AS sale_count, amount * (count(*) - 1) AS excess_amount
+FROM numbered GROUP BY employee_id, region, product_category, amount, number HAVING count(*) > 1"""

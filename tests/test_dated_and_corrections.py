@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from rankwise.plans import corrections, dated, sales
+from rankwise.plans import closing, corrections, dated, pay, sales
 
 SALES = "sale_id long, employee_id long, sale_date string, amount double, region string, product_category string, received_at timestamp_ntz"
 STAFF = "employee_id long, employee_name string, department string, salary int, hire_date date"
@@ -79,3 +79,49 @@ def test_restatement(spark):
     got = corrections.monthly_sales_restatement_of(spark.createDataFrame(rows, SALES)).collect()
     assert {r.sale_month.month: tuple(r)[1:] for r in got} == {
         2: (1, 1, 10.0, 20.1, 10.1, pytest.approx(101)), 1: (1, 1, 5.0, 0.0, -5.0, -100.0), 3: (1, 0, 0.0, 0.0, 0.0, None)}
+
+
+def test_double_entries(spark):
+    """1, 2 and 3 follow each other day by day; 5 is two days later, 6 differs in region, 7 is a resend of 1."""
+    rows = [sale(i, day=f"2024-01-{day:02}", region=region) for i, day, region in
+            [(3, 12, None), (1, 10, None), (2, 11, None), (5, 14, None), (6, 10, "N"), (8, 20, "N"), (9, 20, "N")]]
+    rows += [sale(1, day="2024-01-10", region=None, received=2), sale(6, day="2024-01-10", region="N", received=3), sale(4, day=None, region=None)]
+    table = spark.createDataFrame(rows, SALES)
+    short = lambda found: {r.first_sale_id: (r.region, r.first_date.day, r.last_date.day, r.sale_count, r.excess_amount) for r in found.collect()}
+    assert short(corrections.double_entered_sales_of(table)) == {1: (None, 10, 12, 3, 20.0), 8: ("N", 20, 20, 2, 10.0)}
+    assert short(corrections.double_entered_sales_of(table, days=2))[1] == (None, 10, 14, 4, 30.0)
+
+
+@pytest.mark.parametrize("years, reports", [(range(2000, 2010), True), ([2005] * 10, True), (range(2000, 2010), False)])
+def test_expected_pay_is_exact_where_the_rule_is(spark, years, reports):
+    """Salaries follow the rule exactly, also where a factor doesn't vary; one employee is alone in a department."""
+    lines = [(100 + j, i) for i in range(10) for j in range(i * i % 7 if reports else 0)] + [(3, 3), (4, None)]
+    count = [sum(m == i and e != i for e, m in lines) for i in range(10)]
+    rows = [(i, f"E{i}", "ab"[i % 2], 1000 * (i % 2 + 1) + 50 * (year - 2000) + 7 * count[i], dt.date(year, 5, 1)) for i, year in enumerate(years)]
+    rows += [(20, "X", None, 5, dt.date(1990, 1, 1)), (21, "Y", "a", None, dt.date(2001, 1, 1)), (22, "Z", "a", 9, None)]
+    found = pay.expected_pay_of(spark.createDataFrame(rows, STAFF), spark.createDataFrame(lines, "employee_id long, manager_id long")).collect()
+    assert len(found) == 11 and all(r.difference == 0 and r.expected_salary == pytest.approx(r.salary) for r in found)
+    assert {r.employee_id: r.direct_reports for r in found if r.employee_id < 10} == dict(enumerate(count))
+
+
+def test_anonymous_extract(spark):
+    """2 of a and 2001 share both; two more of a share the department; one each of b and c share nothing but that."""
+    year = lambda y: dt.date(y, 1, 1) if y else None
+    people = [("a", 2001, 1), ("a", 2001, 2), ("a", 2002, 3), ("a", None, 4), ("b", 2001, 5), (None, 2003, None)]
+    staff = lambda people: spark.createDataFrame([(i, "N", d, s, year(y)) for i, (d, y, s) in enumerate(people)], STAFF)
+    got = [tuple(r) for r in pay.anonymous_staff_extract_of(staff(people), 2).collect()]
+    assert sorted(got, key=str) == sorted([("a", 2001, 1), ("a", 2001, 2), ("a", None, 3), ("a", None, 4), (None, None, 5), (None, None, None)], key=str)
+    assert pay.anonymous_staff_extract_of(staff(people[:5]), 2).count() == 4   # b is alone now
+    assert pay.anonymous_staff_extract_of(staff(people), 7).count() == 0
+
+
+def test_closed_months_never_change(spark, tmp_path):
+    """January closes 48 hours after its end; what comes later is booked in February."""
+    version = lambda sale_id, amount, *moment, day="2024-01-30": (sale_id, 1, day, amount, "N", "c", dt.datetime(2024, *moment))
+    rows = [version(1, 10.0, 1, 30), version(2, 5.0, 2, 3, 0), version(3, 7.0, 2, 3, 0, 1), version(4, None, 1, 31), version(5, 1.0, 2, 4, day="2024-02-04")]
+    run = lambda rows: {(r.booking_month.month, r.sale_month.month): (r.booking_count, r.booked_amount) for r in
+                        closing.close_months(spark.createDataFrame(rows, SALES), str(tmp_path)).collect()}
+    assert run(rows[:2]) == {(1, 1): (2, 15.0)}  # still open
+    assert run(rows) == {(1, 1): (2, 15.0), (2, 1): (1, 7.0), (2, 2): (1, 1.0)}
+    rows += [version(1, 12.0, 2, 20), version(2, None, 4, 1), version(6, 100.0, 1, 31)]  # the last one is read too late for January
+    assert run(rows) == {(1, 1): (2, 15.0), (2, 1): (3, 9.0), (2, 2): (1, 1.0), (3, 1): (1, -5.0)}

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from rankwise.plans import export, publish, sales, staff
+from rankwise.plans import export, publish, sales, staff, star
 
 TEXTS = [None, "", " ", " a ", "Ünï", 'say "hi"', "a,b", "line\nbreak", "cr\r\nlf", "\r", "tab\t", "\\N", "\\", 'end\\"', "null", "#x", "'", "\\NN"]
 
@@ -39,3 +39,13 @@ def test_published_bonuses_have_every_column(spark, odd_dir):
     assert saved.select(peers.columns).exceptAll(peers).isEmpty() and saved.select(tiers.columns).exceptAll(tiers).isEmpty()
     assert saved.count() == tiers.count() and saved.where("hire_date is not null").count() > 0
     assert spark.table("bonus_tests.sales_analysis").count() == sales.sales_running_totals(spark, odd_dir).count()
+
+
+def test_star_schema_is_replaced_and_checked(spark, odd_dir):
+    first = star.sales_star_schema(spark, odd_dir, "star_tests").count()
+    assert star.sales_star_schema(spark, odd_dir, "star_tests").count() == first == spark.table("star_tests.sales_facts").count()
+    tables = {name: spark.table(f"star_tests.{name}") for name in ("sales_facts", *star.DIMENSIONS.values())}
+    assert all(tables["sales_facts"].where(f"{key} is null").isEmpty() for key in star.DIMENSIONS)
+    for broken in (tables["regions"].where("region is not null"), tables["regions"].union(tables["regions"])):
+        with pytest.raises(ValueError, match="region_key"):
+            star.check_keys(tables | {"regions": broken})

@@ -9,8 +9,8 @@ import os
 import pytest
 
 from oracle import compare
-from rankwise.plans import (changes, changes_sql, corrections, corrections_sql, dated, dated_sql, publish, sales, sales_sql, staff,
-                            staff_sql, teams, teams_sql)
+from rankwise.plans import (changes, changes_sql, closing, closing_sql, corrections, corrections_sql, dated, dated_sql, pay, pay_sql, publish, sales, sales_sql, staff,
+                            staff_sql, star, star_sql, teams, teams_sql)
 
 
 def _dedup(spark, d):
@@ -67,6 +67,11 @@ CASES = {
     "hire_cohort_retention": (dated.hire_cohort_retention, dated_sql.HIRE_COHORT_RETENTION_SQL),
     "sales_label_cleanup": (corrections.sales_label_cleanup, corrections_sql.SALES_LABEL_CLEANUP_SQL),
     "monthly_sales_restatement": (corrections.monthly_sales_restatement, corrections_sql.MONTHLY_SALES_RESTATEMENT_SQL),
+    "double_entered_sales": (corrections.double_entered_sales, corrections_sql.DOUBLE_ENTERED_SALES_SQL),
+    "expected_pay": (pay.expected_pay, pay_sql.EXPECTED_PAY_SQL),
+    "anonymous_staff_extract": (pay.anonymous_staff_extract, pay_sql.ANONYMOUS_STAFF_EXTRACT_SQL),
+    "sales_star_schema": (star.sales_star_schema, star_sql.SALES_STAR_SCHEMA_SQL),
+    "month_end_closing": (closing.month_end_closing, closing_sql.MONTH_END_CLOSING_SQL),
     "sales_performance": (sales.sales_performance, sales_sql.SALES_PERFORMANCE_SQL),
     "sales_trend": (sales.sales_trend, sales_sql.SALES_TREND_SQL),
     "sales_trend_summary": (sales.sales_trend_summary, sales_sql.SALES_TREND_SUMMARY_SQL),
