@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankwise.functions.dates import is_bad_date
@@ -81,20 +81,26 @@ def department_monthly_headcount_of(employees: DataFrame, changes: DataFrame,
     """Headcount and pay bill per department at each month end of the period.
 
     The state at month end M (last day, 23:59:59.999999) is the version with
-    valid_from <= M < valid_to. A version starting in month m covers month ends m
-    onwards and stops before the month of its valid_to, so each version expands into
-    the month ends it covers (at most the months of the period) with ``sequence``:
-    no join with a calendar, and every output row comes from one input row.
+    valid_from <= M < valid_to. A version enters in the month it starts in and leaves in the month of its
+    valid_to. Entries and exits are added up per department and month before anything is put in
+    order, and running sums over these few rows give the months: no version is repeated for
+    each month it lasts.
     """
     versions = employee_versions(employees, changes).where(F.col("op") != "delete")
-    lo, hi = F.lit(first_month), F.lit(last_month)
-    start = F.greatest(F.coalesce(F.trunc(F.col("changed_at").cast("date"), "month"), lo), lo)
-    stop = F.least(F.coalesce(F.add_months(F.trunc(F.col("valid_to").cast("date"), "month"), -1), hi), hi)
-    months = versions.where(start <= stop).select(
-        "department", "salary",
-        F.explode(F.sequence(start, stop, F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    return months.groupBy(F.last_day("month").alias("month_end"), "department").agg(
-        F.count(F.lit(1)).alias("headcount"), F.sum("salary").cast("long").alias("salary_total"))
+    enters = F.greatest(F.coalesce(F.trunc(F.col("changed_at").cast("date"), "month"), F.lit(first_month)), F.lit(first_month))
+    leaves = F.trunc(F.col("valid_to").cast("date"), "month")
+    step = lambda month, sign: F.struct(month.alias("month"), F.lit(sign).alias("sign"))
+    moves = (versions.where(F.coalesce(enters < leaves, F.lit(True)))
+             .select("department", "salary", F.inline(F.array(step(enters, 1), step(leaves, -1))))
+             .where(F.col("month") <= F.lit(last_month)).groupBy("department", "month").agg(
+                 F.sum("sign").alias("heads"), F.coalesce(F.sum(F.col("sign") * F.col("salary").cast("long")), F.lit(0)).alias("pay"),
+                 F.coalesce(F.sum(F.when(F.col("salary").isNotNull(), F.col("sign"))), F.lit(0)).alias("paid")))
+    order = Window.partitionBy("department").orderBy("month")   # a row a month at most
+    until = F.coalesce(F.add_months(F.lead("month").over(order), -1), F.lit(last_month))
+    present = moves.select("department", "month", until.alias("until"), *[F.sum(c).over(order).alias(c) for c in ("heads", "pay", "paid")])
+    months = present.select("department", "heads", "pay", "paid", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return months.where("heads > 0").select(F.last_day("month").alias("month_end"), "department", F.col("heads").alias("headcount"),
+                                            F.when(F.col("paid") > 0, F.col("pay")).alias("salary_total"))
 
 
 CHANGE_METRICS = ["rows", "distinct_change_ids", "repeated_rows", "deletes", "new_ids",

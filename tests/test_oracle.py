@@ -4,8 +4,6 @@ Runs on the small odd-rows tables (NULLs, repeated rows and repeated keys) and o
 smallest scale, comparing rows as multisets with floats rounded to 6 places.
 """
 
-import os
-
 import pytest
 
 from oracle import compare
@@ -134,4 +132,9 @@ def test_sorted_reports_keep_their_order(spark, odd_dir):
     pay = [r.average_salary for r in staff.department_stats(spark, odd_dir).collect()]
     known = [p for p in pay if p is not None]
     assert known == sorted(known, reverse=True)
-    assert os.path.isdir(odd_dir)
+    first_last = lambda department, salary: (department is not None, department or "", salary is None, -(salary or 0))
+    rankings = [(*first_last(r.department, r.salary), r.employee_id) for r in staff.salary_rankings_sorted(spark, odd_dir).collect()]
+    assert rankings == sorted(rankings) and len(rankings) > 1000
+    quartiles = [(r.department is not None, r.department or "", r.salary_quartile, *first_last(None, r.salary)[2:], r.employee_id)
+                 for r in staff.salary_quartiles_sorted(spark, odd_dir).collect()]
+    assert quartiles == sorted(quartiles) and len(quartiles) == len(rankings)
