@@ -21,6 +21,14 @@ def stored_bytes(spark) -> int:
     return sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(root) for f in files)
 
 
+def test_ordered_blocks_are_stored_compressed(spark):
+    rows = spark.range(50_000).select("id", (F.col("id") % 7).alias("seller"), F.lit("a region with a long name").alias("region"))
+    before = stored_bytes(spark)
+    out = ordered_columns(rows, ["seller"], [asc("id")], running_sum={"total": "id"}, lag={"previous": ("id", 1)})
+    assert out.count() == 50_000
+    assert stored_bytes(spark) - before < 50_000 * 40
+
+
 @pytest.mark.parametrize("kind", ["csv", "json"])
 def test_exported_text_is_compressed(spark, kind):
     table = spark.range(1000).select("id", F.lit("the same text").alias("text"))
