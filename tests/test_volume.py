@@ -29,6 +29,10 @@ def test_ordered_blocks_are_stored_compressed(spark):
     assert stored_bytes(spark) - before < 50_000 * 40
 
 
+def test_sales_performance_stores_its_join_as_a_table(spark, odd_dir):
+    assert "LogicalRDD" not in plan(sales.sales_performance(spark, odd_dir))
+
+
 @pytest.mark.parametrize("kind", ["csv", "json"])
 def test_exported_text_is_compressed(spark, kind):
     table = spark.range(1000).select("id", F.lit("the same text").alias("text"))
