@@ -33,6 +33,16 @@ def test_sales_performance_stores_its_join_as_a_table(spark, odd_dir):
     assert "LogicalRDD" not in plan(sales.sales_performance(spark, odd_dir))
 
 
+def test_sales_of_one_amount_are_sorted_by_several_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        unknown = spark.range(20_000).select(F.col("id").alias("sale_id"), F.lit(None).cast("double").alias("amount"))
+        parts = sales.largest_first(unknown).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(parts) > 1 and max(r["count"] for r in parts) < 10_000
+
+
 @pytest.mark.parametrize("kind", ["csv", "json"])
 def test_exported_text_is_compressed(spark, kind):
     table = spark.range(1000).select("id", F.lit("the same text").alias("text"))
