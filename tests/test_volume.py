@@ -43,6 +43,24 @@ def test_sales_of_one_amount_are_sorted_by_several_tasks(spark):
     assert len(parts) > 1 and max(r["count"] for r in parts) < 10_000
 
 
+def test_quality_report_orders_only_ids_and_arrival_times(spark, odd_dir):
+    report = plan(sales.sale_records_quality_report(spark, odd_dir)).splitlines()
+    assert not any("Aggregate [sale_id" in line for line in report)
+    ordered = next(i for i, line in enumerate(report) if "Window [" in line)
+    assert not any("amount" in line for line in report[ordered:ordered + 2])
+
+
+def test_quality_report_counts_versions(spark):
+    messages = [(1, "01"), (1, "01"), (1, "02"), (1, "03"), (2, "01"), (2, None), (3, None), (3, None), (None, "05"), (None, "06")]
+    raw = spark.createDataFrame([(i, day and f"2024-01-{day}") for i, day in messages], "sale_id long, day string").select(
+        "sale_id", F.lit(7).cast("long").alias("employee_id"), F.lit("2024-01-01").alias("sale_date"), F.lit(1.0).alias("amount"),
+        F.lit("r").alias("region"), F.lit("c").alias("product_category"), F.col("day").cast("timestamp_ntz").alias("received_at"))
+    staff = spark.createDataFrame([(1,)], "employee_id long")
+    found = {r.metric: r.value for r in sales.sale_records_quality_report_of(staff, raw).collect()}
+    assert (found["rows"], found["distinct_sale_ids"], found["repeated_rows"], found["corrected_sale_ids"]) == (10, 4, 4, 2)
+    assert found["unknown_employee_id"] == 10
+
+
 @pytest.mark.parametrize("kind", ["csv", "json"])
 def test_exported_text_is_compressed(spark, kind):
     table = spark.range(1000).select("id", F.lit("the same text").alias("text"))
