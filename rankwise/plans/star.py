@@ -15,6 +15,7 @@ from rankwise.operators.asof import with_latest_before
 from rankwise.plans.changes import employee_events
 from rankwise.plans.publish import publish
 from rankwise.plans.sales import current_sales_of
+from rankwise.session import stored_at, work_dir
 from rankwise.sources.tables import load_employee_changes, load_employees, read_raw
 
 UNKNOWN = -1
@@ -40,13 +41,13 @@ def star_tables(raw_sale_records: DataFrame, employees: DataFrame, changes: Data
     """The five tables by name. A sale's seller is the record in force at the end of its day."""
     spark = employees.sparkSession
     records = employee_events(employees, changes)
-    sales = current_sales_of(raw_sale_records).select(
-        "sale_id", "employee_id", "sale_date", "amount", "region", "product_category",
-        F.date_add("sale_date", 1).cast("timestamp_ntz").alias("changed_at"))  # without a date, before all records
-    known = with_latest_before(sales, records.select("employee_id", "changed_at", "change_id", "op"), "employee_id", "changed_at", "sale_id", "change_id", "record")
+    sales = stored_at(current_sales_of(raw_sale_records).select(
+        "sale_id", "employee_id", "sale_date", "amount", "region", "product_category"), work_dir(spark, "current_sales"))  # every table but sellers reads it
+    dated = sales.select("sale_id", "employee_id", "amount", text_key("region").alias("region_key"), text_key("product_category").alias("category_key"),
+                         day_key("sale_date").alias("day_key"), F.date_add("sale_date", 1).cast("timestamp_ntz").alias("changed_at"))  # without a date, before all records
+    known = with_latest_before(dated, records.select("employee_id", "changed_at", "change_id", "op"), "employee_id", "changed_at", "sale_id", "change_id", "record")
     seller = F.when(F.col("record.op") != "delete", version_key("record.change_id", "record.employee_id")).otherwise(F.lit(UNKNOWN).cast("long"))
-    facts = known.select("sale_id", "amount", seller.alias("seller_key"), text_key("region").alias("region_key"),
-                         text_key("product_category").alias("category_key"), day_key("sale_date").alias("day_key"))
+    facts = known.select("sale_id", "amount", seller.alias("seller_key"), "region_key", "category_key", "day_key")
     values = lambda key, column, name: (sales.select(column).where(F.col(column).isNotNull()).distinct()
                                         .unionByName(spark.range(1).select(F.lit(None).cast(sales.schema[column].dataType).alias(column)))
                                         .select(key(column).alias(name), column))

@@ -61,6 +61,11 @@ def test_quality_report_counts_versions(spark):
     assert found["unknown_employee_id"] == 10
 
 
+def test_star_schema_finds_the_current_sales_once(spark, odd_dir):
+    tables = star.star_tables(read_raw(spark, odd_dir, "sale_records"), load_employees(spark, odd_dir), load_employee_changes(spark, odd_dir))
+    assert not any("Window" in plan(tables[name]) for name in ("regions", "categories", "days"))
+
+
 @pytest.mark.parametrize("kind", ["csv", "json"])
 def test_exported_text_is_compressed(spark, kind):
     table = spark.range(1000).select("id", F.lit("the same text").alias("text"))
