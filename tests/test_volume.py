@@ -29,6 +29,12 @@ def test_ordered_blocks_are_stored_compressed(spark):
     assert stored_bytes(spark) - before < 50_000 * 40
 
 
+def test_sale_messages_are_sorted_only_after_they_are_dealt_out(spark, odd_dir):
+    steps = sales.sale_records_dedup_of(read_raw(spark, odd_dir, "sale_records"))._jdf.queryExecution().executedPlan().toString().splitlines()
+    dealt = max(i for i, step in enumerate(steps) if "Exchange" in step)
+    assert any("Sort [" in step for step in steps[:dealt]) and not any("Sort [" in step for step in steps[dealt:])
+
+
 def test_sales_performance_stores_its_join_as_a_table(spark, odd_dir):
     assert "LogicalRDD" not in plan(sales.sales_performance(spark, odd_dir))
 
