@@ -39,6 +39,12 @@ def test_sales_performance_stores_its_join_as_a_table(spark, odd_dir):
     assert "LogicalRDD" not in plan(sales.sales_performance(spark, odd_dir))
 
 
+def test_sales_performance_joins_the_sales_once_for_all_ranks(spark, odd_dir):
+    steps = plan(sales.sales_performance(spark, odd_dir)).splitlines()
+    above_sales = steps[:next(i for i, step in enumerate(steps) if "Relation [sale_id" in step)]
+    assert sum("Join" in step for step in above_sales) == 2
+
+
 def test_sales_of_one_amount_are_sorted_by_several_tasks(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
