@@ -9,6 +9,8 @@ from rankwise.operators.ordered import asc, ordered_columns
 from rankwise.plans import export, sales, star
 from rankwise.session import checkpoint_root, ensure_checkpoint_dir
 from rankwise.sources.tables import load_employee_changes, load_employees, read_raw
+from rankwise.streaming import sales_stream
+from rankwise.streaming.common import write_batch_partition
 
 
 def plan(df) -> str:
@@ -45,6 +47,17 @@ def test_sales_performance_joins_the_sales_once_for_all_ranks(spark, odd_dir):
     assert sum("Join" in step for step in above_sales) == 2
 
 
+def test_trend_stream_finds_latest_versions_without_a_join(spark, odd_dir, monkeypatch, tmp_path):
+    plans = []
+
+    def write(df, *args, **options):
+        plans.append(plan(df))
+        write_batch_partition(df, *args, **options)
+    monkeypatch.setattr(sales_stream, "write_batch_partition", write)
+    assert sales_stream.streaming_sales_trend(spark, odd_dir, str(tmp_path)).count()
+    assert plans and not any("Join" in step for step in plans)
+
+
 def test_sales_of_one_amount_are_sorted_by_several_tasks(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
