@@ -47,6 +47,21 @@ def test_sales_performance_joins_the_sales_once_for_all_ranks(spark, odd_dir):
     assert sum("Join" in step for step in above_sales) == 2
 
 
+def test_sales_performance_shuffles_sales_without_names(spark, odd_dir):
+    stored = [step for step in plan(sales.sales_performance(spark, odd_dir)).splitlines() if "Relation [sale_id" in step]
+    assert stored and not any("employee_name" in step for step in stored)
+
+
+def test_mean_of_a_seller_where_the_region_is_unknown(spark):
+    raw = spark.createDataFrame([(1, 7, 2.0, None), (2, 7, 4.0, None), (3, 7, 9.0, "north"), (4, 8, None, None), (5, 9, 1.0, None)],
+                                "sale_id long, employee_id long, amount double, region string").withColumns({
+        "sale_date": F.lit("2024-01-01"), "product_category": F.lit("c"), "received_at": F.lit("2024-01-02").cast("timestamp_ntz")})
+    staff = spark.createDataFrame([(7, "Ada", "d"), (7, "Ada B.", "d"), (8, "Bo", "d")], "employee_id long, employee_name string, department string")
+    found = {(r.sale_id, r.employee_name): r.employee_region_avg for r in sales.sales_performance_of(staff, raw).collect()}
+    assert found == {(1, "Ada"): 3.0, (1, "Ada B."): 3.0, (2, "Ada"): 3.0, (2, "Ada B."): 3.0,
+                     (3, "Ada"): 9.0, (3, "Ada B."): 9.0, (4, "Bo"): None}
+
+
 def test_trend_stream_finds_latest_versions_without_a_join(spark, odd_dir, monkeypatch, tmp_path):
     plans = []
 
