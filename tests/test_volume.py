@@ -1,14 +1,16 @@
 """What the reports shuffle, sort and store stays in proportion to their input."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from rankwise.operators import current
 from rankwise.operators.ordered import asc, ordered_columns
 from rankwise.plans import export, sales, star
 from rankwise.session import checkpoint_root, ensure_checkpoint_dir
-from rankwise.sources.tables import load_employee_changes, load_employees, read_raw
+from rankwise.sources.tables import EMPLOYEES_SCHEMA, SALE_RECORDS_SCHEMA, load_employee_changes, load_employees, read_raw
 from rankwise.streaming import sales_stream
 from rankwise.streaming.common import write_batch_partition
 
@@ -111,3 +113,17 @@ def test_exported_text_is_compressed(spark, kind):
     table = spark.range(1000).select("id", F.lit("the same text").alias("text"))
     assert export.export({"packed": table}, "volume_tests", (kind,)).first()["unchanged"]
     assert all(f.endswith(".gz") for f in spark.table(f"volume_tests.packed_{kind}").inputFiles())
+
+
+def test_large_sales_tables_are_sorted_by_more_tasks(spark, monkeypatch):
+    start = dt.datetime(2024, 1, 1)
+    staff = spark.createDataFrame([(i, f"Name {i}", "Sales", 1000, "2020-01-01") for i in range(20)], EMPLOYEES_SCHEMA)
+    messages = [(i, None if i % 50 == 0 else i % 3 * (i % 23), "2024-01-01", None if i % 11 == 0 else float(i % 40 + version), "North", "Toys",
+                 start + dt.timedelta(days=version)) for i in range(1000) for version in range(1 + i % 2)]
+    raw = spark.createDataFrame(messages + messages[:100], SALE_RECORDS_SCHEMA)
+    usual = sales.employee_sales_of(staff, raw).collect()
+    monkeypatch.setattr(current, "ROWS_PER_TASK", 50)
+    spread = sales.employee_sales_of(staff, raw)
+    assert spread.collect() == usual and len(usual) > 500
+    most = max(spread.groupBy(F.spark_partition_id()).count().collect(), key=lambda r: r["count"])["count"]
+    assert spread.rdd.getNumPartitions() == 32 and most < 100
