incremental_sales_load: read a long feed a few times, not once per 60 days

Symptom: incremental_sales_load read the whole sale feed again for every 60 arrival days, so a first load of 1,180 days went through it 20 times, and the number of passes grew with the history.
Evidence: On 0.11 GB of sale messages (5.1 million) it read 117.7 million rows, in a plan with 42 exchanges and 41 sorts, at 889 CPU seconds a GB.
Fix: The first job still takes days_per_job days; each later job takes twice as many as the one before. A stop loses at most days_per_job days more than the run had finished. Large jobs are shared by more tasks, by their number of rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1304 -> 1056 s, shuffle 6.14 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 24.78 -> 8.27 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 5438 -> 4614 s, shuffle 36.93 -> 37.86 GB, spill 0.00 -> 0.00 GB, read 154.84 -> 49.68 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 302 MB; with hot keys, at 1 GB of input CPU 1338 -> 1088 s, shuffle 6.09 -> 6.21 GB, spill 0.00 -> 0.00 GB, read 24.56 -> 8.22 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 268 MB.

@@ -13,12 +13,12 @@ from rankwise.session import shuffle_partitions
 ROWS_PER_TASK = 500_000
 
 
-def tasks_for(table: DataFrame) -> int | None:
+def tasks_for(table: DataFrame, rows: int | None = None) -> int | None:
     """How many tasks have to share the rows of a stored table, or None if the session's shuffle partitions do.
 
-    The rows of a Parquet table are counted from its files' footers.
+    Unless ``rows`` says how many there are, they are counted; for a Parquet table, from its files' footers.
     """
-    tasks = -(-table.count() // ROWS_PER_TASK)
+    tasks = -(-(table.count() if rows is None else rows) // ROWS_PER_TASK)
     return tasks if tasks > shuffle_partitions(table.sparkSession) else None
 
 
