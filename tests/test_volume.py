@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankwise.operators import current
-from rankwise.operators.ordered import asc, ordered_columns
+from rankwise.operators.ordered import asc, ordered_columns, plain_ordered_columns
 from rankwise.plans import export, sales, star
 from rankwise.session import checkpoint_root, ensure_checkpoint_dir
 from rankwise.sources.tables import EMPLOYEES_SCHEMA, SALE_RECORDS_SCHEMA, load_employee_changes, load_employees, read_raw
@@ -33,6 +33,18 @@ def test_ordered_blocks_are_stored_compressed(spark):
     assert stored_bytes(spark) - before < 50_000 * 40
 
 
+def test_moving_frames_read_the_stored_blocks_once(spark):
+    """Rows around block edges come from a small table of their own; NULL sellers and values count as in plain windows."""
+    seller = F.when(F.col("id") % 50 == 0, F.lit(None)).when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 7)
+    rows = spark.range(2_000).select("id", seller.alias("seller"), F.when(F.col("id") % 5 > 0, F.col("id") % 11).alias("amount"))
+    frames = {"moving": {"total": ("amount", "sum", 30), "least": ("amount", "min", 4)}, "lag": {"previous": ("amount", 1)}}
+    out = ordered_columns(rows, ["seller"], [asc("id")], blocks=9, **frames)
+    leaves = out._jdf.queryExecution().optimizedPlan().collectLeaves()
+    tables = [leaf.relation().location().rootPaths().toString() for leaf in map(leaves.apply, range(leaves.size())) if leaf.toString().startswith("Relation")]
+    assert sum("/ordered/" in table for table in tables) == 1
+    assert sorted(map(str, out.collect())) == sorted(map(str, plain_ordered_columns(rows, ["seller"], [asc("id")], **frames).collect()))
+
+
 def test_sale_messages_are_sorted_only_after_they_are_dealt_out(spark, odd_dir):
     steps = sales.sale_records_dedup_of(read_raw(spark, odd_dir, "sale_records"))._jdf.queryExecution().executedPlan().toString().splitlines()
     dealt = max(i for i, step in enumerate(steps) if "Exchange" in step)
