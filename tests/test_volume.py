@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from rankwise.operators import current
 from rankwise.operators.ordered import asc, ordered_columns, plain_ordered_columns
-from rankwise.plans import export, sales, star
+from rankwise.plans import export, publish, sales, staff, star
 from rankwise.session import checkpoint_root, ensure_checkpoint_dir
-from rankwise.sources.tables import EMPLOYEES_SCHEMA, SALE_RECORDS_SCHEMA, load_employee_changes, load_employees, read_raw
+from rankwise.sources.tables import EMPLOYEES_SCHEMA, SALE_RECORDS_SCHEMA, load_employee_changes, load_employees, read_raw, type_employees
 from rankwise.streaming import sales_stream
 from rankwise.streaming.common import write_batch_partition
 
@@ -45,6 +45,22 @@ def test_moving_frames_read_the_stored_blocks_once(spark):
     assert sorted(map(str, out.collect())) == sorted(map(str, plain_ordered_columns(rows, ["seller"], [asc("id")], **frames).collect()))
 
 
+def test_saved_rankings_and_bonuses_order_the_staff_once(spark, monkeypatch):
+    """Both tables hold what their own reports give, with unknown pay, departments and names, and shared pay."""
+    people = [(1, "A", "x", 50, "2020-01-01"), (2, "B", "x", 50, None), (3, None, "x", None, "soon"), (4, "D", None, 70, "2021-05-05"),
+              (5, "D", None, None, None), (6, "F", "y", None, None), (7, "G", "x", 90, "2019-01-31"), (8, "", "x", 10, "2019-02-30")]
+    people = type_employees(spark.createDataFrame(people, EMPLOYEES_SCHEMA))
+    expected = {"employee_rankings": staff.salary_rankings_of(people), "employee_bonuses": staff.employee_bonuses_of(people)}
+    orderings = []
+    monkeypatch.setattr(staff, "ordered_columns", lambda *a, **k: orderings.append(1) or ordered_columns(*a, **k))
+    joined = sales.joined_sales_of(people, spark.createDataFrame([], SALE_RECORDS_SCHEMA))
+    tables = publish.result_tables(people, joined)
+    assert len(orderings) == 1
+    for name, report in expected.items():
+        assert tables[name].dtypes == report.dtypes
+        assert sorted(map(str, tables[name].collect())) == sorted(map(str, report.collect()))
+
+
 def test_sale_messages_are_sorted_only_after_they_are_dealt_out(spark, odd_dir):
     steps = sales.sale_records_dedup_of(read_raw(spark, odd_dir, "sale_records"))._jdf.queryExecution().executedPlan().toString().splitlines()
     dealt = max(i for i, step in enumerate(steps) if "Exchange" in step)
